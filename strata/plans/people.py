@@ -438,3 +438,208 @@ def unify_sources(export_rows: DataFrame, changes_with_time: DataFrame) -> DataF
 
 def unify_person_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_sources(people_rows(spark, data_dir), conformed_updates(spark, data_dir, keep_time=True))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what the jobs above return, for the
+# test suite.  Instants are given as UTC wall clock time.
+
+_FIELDS = """
+lines AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM people_line),
+split AS (
+  SELECT file_name, line_no, t,
+         list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: nullif(CASE WHEN length(x) >= 2 AND x LIKE '"%"'
+                            THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS f
+  FROM lines WHERE t <> '')"""
+
+
+def _instant(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?Z') "
+            f"THEN TRY_CAST({x} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
+            f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({x} || ' 00:00:00+00' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END")
+
+
+def _integer(x: str, t: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS {t}) END"
+
+
+PEOPLE_ROWS_CTE = f"""{_FIELDS},
+people AS (
+  SELECT {_integer('f[1]', 'BIGINT')} AS id, f[2] AS firstname, f[3] AS middlename, f[4] AS lastname,
+         f[5] AS gender, {_instant('f[6]')} AS birthdate, f[7] AS ssn,
+         {_integer('f[8]', 'INTEGER')} AS salary
+  FROM split WHERE line_no <> 1)"""
+
+_PEOPLE_COLS = "id, firstname, middlename, lastname, gender, birthdate, ssn, salary"
+
+PEOPLE_TABLE_LOAD_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people"
+
+PEOPLE_CSV_POSITIONAL_SQL = f"""WITH {_FIELDS}
+SELECT f[1] AS _c0, f[2] AS _c1, f[3] AS _c2, f[4] AS _c3, f[5] AS _c4, f[6] AS _c5, f[7] AS _c6,
+       f[8] AS _c7 FROM split"""
+
+PEOPLE_CSV_HEADER_STRINGS_SQL = f"""WITH {_FIELDS}
+SELECT f[1] AS id, f[2] AS firstname, f[3] AS middlename, f[4] AS lastname, f[5] AS gender,
+       f[6] AS birthdate, f[7] AS ssn, f[8] AS salary FROM split WHERE line_no <> 1"""
+
+PEOPLE_CSV_REJECTS_SQL = f"""WITH {_FIELDS}
+SELECT file_name, line_no, t AS line, CAST(len(f) AS INTEGER) AS field_count,
+       CASE WHEN len(f) <> 8 THEN 'field_count' ELSE 'bad_value' END AS reason
+FROM split
+WHERE line_no <> 1 AND (len(f) <> 8
+   OR (f[1] IS NOT NULL AND ({_integer('f[1]', 'BIGINT')}) IS NULL)
+   OR (f[6] IS NOT NULL AND ({_instant('f[6]')}) IS NULL)
+   OR (f[8] IS NOT NULL AND ({_integer('f[8]', 'INTEGER')}) IS NULL))"""
+
+PEOPLE_FULL_NAME_SQL = f"""WITH {PEOPLE_ROWS_CTE}
+SELECT id, firstname, middlename, lastname, firstname || ' ' || middlename || ' ' || lastname AS fullName
+FROM people"""
+
+PEOPLE_PRICE_TIER_SQL = f"""WITH {PEOPLE_ROWS_CTE}
+SELECT id, salary, CASE WHEN salary < 10000 THEN 'budget' WHEN salary < 50000 THEN 'mid'
+                        ELSE 'premium' END AS price_tier
+FROM people"""
+
+PEOPLE_BIRTH_DATE_SQL = f"""WITH {PEOPLE_ROWS_CTE}
+SELECT id, birthdate, CAST(birthdate AS DATE) AS birth_date FROM people"""
+
+PEOPLE_SALARY_RANGE_SQL = f"""WITH {PEOPLE_ROWS_CTE}
+SELECT * FROM people WHERE salary > 0 AND salary < 100000"""
+
+_DEDUP_ORDER = ("id NULLS LAST, firstname NULLS FIRST, middlename NULLS FIRST, lastname NULLS FIRST, "
+                "gender NULLS FIRST, birthdate NULLS FIRST, salary NULLS FIRST")
+
+PEOPLE_DEDUP_IDENTITY_SQL = f"""WITH {PEOPLE_ROWS_CTE}
+SELECT {_PEOPLE_COLS}, fullName FROM (
+  SELECT *, row_number() OVER (PARTITION BY ssn, fullName ORDER BY {_DEDUP_ORDER}) AS rn
+  FROM (SELECT *, firstname || ' ' || middlename || ' ' || lastname AS fullName FROM people))
+WHERE rn = 1"""
+
+_SILVER = f"""{PEOPLE_ROWS_CTE},
+silver AS (
+  SELECT id, firstname, middlename, lastname, gender, CAST(birthdate AS DATE) AS birthdate, ssn, salary,
+         fullName,
+         CASE WHEN salary < 10000 THEN 'budget' WHEN salary < 50000 THEN 'mid' ELSE 'premium' END AS price_tier
+  FROM (SELECT *, row_number() OVER (PARTITION BY ssn, fullName ORDER BY {_DEDUP_ORDER}) AS rn
+        FROM (SELECT *, firstname || ' ' || middlename || ' ' || lastname AS fullName FROM people
+              WHERE salary > 0 AND salary < 100000))
+  WHERE rn = 1)"""
+
+GOLD_PRICE_TIER_COUNT_SQL = f"""WITH {_SILVER}
+SELECT price_tier, count(id) AS id_count FROM silver GROUP BY price_tier"""
+
+GOLD_SALARY_STATS_SQL = f"""WITH {_SILVER}
+SELECT gender, count(*) AS num_people, avg(salary) AS avg_salary, min(salary) AS min_salary,
+       max(salary) AS max_salary
+FROM silver GROUP BY gender"""
+
+PEOPLE_LAYERS_REFRESH_SQL = GOLD_SALARY_STATS_SQL
+
+PEOPLE_STANDARDIZE_SQL = f"""WITH {_FIELDS},
+trimmed AS (SELECT list_transform(f, lambda x: nullif(trim(x), '')) AS g FROM split WHERE line_no <> 1)
+SELECT {_integer('g[1]', 'BIGINT')} AS id, g[2] AS firstname, coalesce(g[3], '') AS middlename,
+       g[4] AS lastname,
+       CASE WHEN upper(g[5]) IN ('F', 'M') THEN upper(g[5]) END AS gender,
+       {_instant('g[6]')} AS birthdate, g[7] AS ssn,
+       CASE WHEN regexp_full_match(g[8], '-?[0-9]+') THEN TRY_CAST(g[8] AS INTEGER)
+            WHEN regexp_full_match(g[8], '[0-9]{{1,3}}(,[0-9]{{3}})+')
+            THEN TRY_CAST(replace(g[8], ',', '') AS INTEGER) END AS salary
+FROM trimmed"""
+
+_CONFORMED = """
+conformed AS (
+  SELECT id, firstName AS firstname, middleName AS middlename, lastName AS lastname, gender,
+         CAST(birthDate AS TIMESTAMP) AS birthdate, ssn, salary, updated_at
+  FROM person_update)"""
+
+PEOPLE_CONFORM_UPDATES_SQL = f"""WITH {_CONFORMED}
+SELECT {_PEOPLE_COLS} FROM conformed"""
+
+_SOURCE = f"""{_CONFORMED},
+src AS (
+  SELECT {_PEOPLE_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+    FROM (SELECT DISTINCT * FROM conformed WHERE id IS NOT NULL))
+  WHERE rn = 1
+  UNION ALL SELECT {_PEOPLE_COLS} FROM conformed WHERE id IS NULL)"""
+
+
+def _merge(target: str, source: str) -> str:
+    cols = ", ".join(f"CASE WHEN s.id IS NOT NULL THEN s.{c} ELSE p.{c} END AS {c}"
+                     for c in _PEOPLE_COLS.split(", ")[1:])
+    return f"""
+  SELECT p.id, {cols} FROM {target} p LEFT JOIN {source} s ON p.id = s.id
+  UNION ALL
+  SELECT * FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {target} p WHERE p.id = s.id)"""
+
+
+PEOPLE_UPSERT_SQL = f"""WITH {PEOPLE_ROWS_CTE}, {_SOURCE}
+{_merge('people', 'src')}"""
+
+_MARKED_SOURCE = _SOURCE.replace(
+    "FROM conformed WHERE id IS NOT NULL", "FROM conformed WHERE id IS NOT NULL AND updated_at > TIMESTAMPTZ '2026-12-08 00:00:00+00'").replace(
+    "FROM conformed WHERE id IS NULL", "FROM conformed WHERE id IS NULL AND updated_at > TIMESTAMPTZ '2026-12-08 00:00:00+00'")
+
+PEOPLE_INCREMENTAL_UPSERT_SQL = f"""WITH {PEOPLE_ROWS_CTE}, {_MARKED_SOURCE}
+{_merge('people', 'src')}"""
+
+_GENDER = ", ".join("CASE WHEN gender = 'F' THEN 'Female' ELSE gender END AS gender" if c == "gender" else c
+                    for c in _PEOPLE_COLS.split(", "))
+
+PEOPLE_GENDER_UPDATE_SQL = f"""WITH {PEOPLE_ROWS_CTE} SELECT {_GENDER} FROM people"""
+
+
+def _salary_update(table: str) -> str:
+    pick = (f"(SELECT firstname FROM {table} WHERE firstname IS NOT NULL GROUP BY firstname "
+            f"ORDER BY count(*) DESC, firstname LIMIT 1)")
+    cols = ", ".join(f"CASE WHEN firstname = {pick} THEN 70000 ELSE salary END AS salary"
+                     if c == "salary" else c for c in _PEOPLE_COLS.split(", "))
+    return f"SELECT {cols} FROM {table}"
+
+
+PEOPLE_SALARY_UPDATE_SQL = f"WITH {PEOPLE_ROWS_CTE} {_salary_update('people')}"
+
+_KEEP_BORN = "NOT coalesce(birthdate < TIMESTAMP '1955-01-01 00:00:00', false)"
+
+PEOPLE_DELETE_BEFORE_DATE_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people WHERE {_KEEP_BORN}"
+
+_NEW_PERSON = ("SELECT CAST(1001 AS BIGINT), 'Mara', 'J', 'Quill', 'M', TIMESTAMP '1990-05-15 00:00:00', "
+               "'900-10-1001', 99999999")
+
+PEOPLE_APPEND_ROW_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people UNION ALL {_NEW_PERSON}"
+
+_VERSIONS = f"""{PEOPLE_ROWS_CTE}, {_SOURCE},
+v1 AS ({_merge('people', 'src')}),
+v2 AS (SELECT {_GENDER} FROM v1),
+v3 AS (SELECT * FROM v2 WHERE {_KEEP_BORN}),
+v4 AS ({_salary_update('v3')}),
+v5 AS (SELECT * FROM v4 UNION ALL {_NEW_PERSON})"""
+
+PEOPLE_TABLE_CHANGES_SQL = f"WITH {_VERSIONS} SELECT * FROM v5"
+
+PEOPLE_READ_VERSION_SQL = f"WITH {_VERSIONS} SELECT * FROM v1"
+
+PEOPLE_READ_AS_OF_SQL = PEOPLE_READ_VERSION_SQL
+
+PEOPLE_HISTORY_SQL = f"""WITH {_VERSIONS}
+SELECT CAST(v AS BIGINT) AS version, TIMESTAMP '2026-12-20 12:00:00' + v * INTERVAL 1 DAY AS committed_at,
+       op AS operation, n AS num_rows
+FROM (SELECT 0 AS v, 'load' AS op, (SELECT count(*) FROM people) AS n
+      UNION ALL SELECT 1, 'merge', (SELECT count(*) FROM v1)
+      UNION ALL SELECT 2, 'update', (SELECT count(*) FROM v2)
+      UNION ALL SELECT 3, 'delete', (SELECT count(*) FROM v3)
+      UNION ALL SELECT 4, 'update', (SELECT count(*) FROM v4)
+      UNION ALL SELECT 5, 'append', (SELECT count(*) FROM v5))"""
+
+_EXPORT_ORDER = ("firstname NULLS FIRST, middlename NULLS FIRST, lastname NULLS FIRST, gender NULLS FIRST, "
+                 "birthdate NULLS FIRST, ssn NULLS FIRST, salary NULLS FIRST")
+
+UNIFY_PERSON_SOURCES_SQL = f"""WITH {PEOPLE_ROWS_CTE}, {_SOURCE},
+upd AS (SELECT *, 'update' AS source FROM src WHERE id IS NOT NULL),
+exp AS (SELECT {_PEOPLE_COLS}, 'export' AS source FROM (
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_EXPORT_ORDER}) AS rn
+          FROM people WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT * FROM upd
+UNION ALL SELECT * FROM exp WHERE id NOT IN (SELECT id FROM upd)"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -78,8 +78,11 @@ class SnapshotTable:
         if rows and when < as_utc(rows[-1]["committed_at"]):
             raise ValueError(f"commit time {when} is before version {rows[-1]['version']}")
         path = f"{self.root}/v{version:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        num_rows = self.spark.read.parquet(path).count()
+        # The row count is gathered while the snapshot is written, not by a
+        # second pass over it.
+        seen = Observation(f"commit-{version}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        num_rows = int(seen.get["rows"])
         entry = self.spark.createDataFrame(
             [(version, when, operation, num_rows, path)], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.history_path)

@@ -26,7 +26,7 @@ from strata.functions import udfs
 from strata.functions.columns import (cents, delivery_date, delivery_slot, first_segment,
                                       is_purchase, normalized_event_type, price_label,
                                       strict_number, utc_date, utc_month_start, with_tax)
-from strata.operators import ranking
+from strata.operators import ranking, sequences
 from strata.operators.dedup import distinct_with_min
 from strata.operators.joins import suffixed_join
 from strata.operators.layout import repartition_by_key
@@ -72,13 +72,6 @@ def _asc_nulls_first(cols):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _session_order(exclude: list[str]) -> list[Column]:
-    # event_time first, then the remaining columns in table order, NULLs
-    # first: only exact repeated rows tie.
-    rest = [c for c in EVENT_COLUMNS if c not in exclude and c != "event_time"]
-    return [F.col("event_time").asc_nulls_first(), *_asc_nulls_first(rest)]
-
-
 # -------------------------------------------------------- exploration
 
 def shop_events_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,44 +295,48 @@ def user_price_rank_top2(spark: SparkSession, data_dir: str, n: int = 2) -> Data
 
 # ------------------------------------------------------ window functions
 
-def _neighbour(spark, data_dir, fn, prefix: str) -> DataFrame:
+def _order_after(exclude: str) -> list[str]:
+    # event_time, then the remaining columns in table order (ascending,
+    # NULLs first): only exact repeated rows tie.
+    return ["event_time", *[c for c in EVENT_COLUMNS if c not in ("event_time", exclude)]]
+
+
+def _neighbour(spark, data_dir, following: bool, prefix: str) -> DataFrame:
     df = events(spark, data_dir).filter(F.col("user_session").isNotNull())
-    w = Window.partitionBy("user_session").orderBy(*_session_order(["user_session"]))
-    return df.select(
-        "user_session", "event_time", "event_type", "product_id", "user_id",
-        fn("event_time", 1).over(w).alias(f"{prefix}_event_time"),
-        fn("event_type", 1).over(w).alias(f"{prefix}_event_type"),
-        fn("product_id", 1).over(w).alias(f"{prefix}_product_id"))
+    out = sequences.with_neighbour(df, ["user_session"], _order_after("user_session"), "event_time",
+                                   ["event_time", "event_type", "product_id"], prefix, following)
+    return out.select("user_session", "event_time", "event_type", "product_id", "user_id",
+                      f"{prefix}_event_time", f"{prefix}_event_type", f"{prefix}_product_id")
 
 
 def session_prev_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the one before it in its session."""
-    return _neighbour(spark, data_dir, F.lag, "prev")
+    return _neighbour(spark, data_dir, False, "prev")
 
 
 def session_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the one after it in its session."""
-    return _neighbour(spark, data_dir, F.lead, "next")
+    return _neighbour(spark, data_dir, True, "next")
 
 
 def user_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running exact total and running maximum of each user's purchases."""
-    w = (Window.partitionBy("user_id").orderBy(*_session_order(["user_id"]))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return purchases(events(spark, data_dir)).select(
-        "user_id", "event_time", "product_id", "price",
-        F.sum(cents("price")).over(w).alias("running_spend"),
-        F.max("price").over(w).alias("running_max"))
+    out = sequences.with_running(purchases(events(spark, data_dir)), ["user_id"],
+                                 _order_after("user_id"), "event_time",
+                                 sums={"running_spend": cents("price")},
+                                 maxima={"running_max": F.col("price")})
+    return out.select("user_id", "event_time", "product_id", "price",
+                      F.col("running_spend").cast("decimal(38,2)").alias("running_spend"),
+                      "running_max")
 
 
 def user_moving_avg_price(spark: SparkSession, data_dir: str, preceding: int = 3) -> DataFrame:
     """Average price of each event and the ``preceding`` events before it
     of the same user; NULL prices are skipped."""
-    w = (Window.partitionBy("user_id").orderBy(*_session_order(["user_id"]))
-         .rowsBetween(-preceding, Window.currentRow))
-    return events(spark, data_dir).select(
-        "user_id", "event_time", "product_id", "price",
-        F.avg("price").over(w).alias("moving_avg_price"))
+    out = sequences.with_moving_average(events(spark, data_dir), ["user_id"],
+                                        _order_after("user_id"), "event_time", "price",
+                                        "moving_avg_price", preceding)
+    return out.select("user_id", "event_time", "product_id", "price", "moving_avg_price")
 
 
 # -------------------------------------------------- conversion and gold

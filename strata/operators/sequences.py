@@ -143,12 +143,16 @@ def with_moving_average(df: DataFrame, group: list[str], order: list[str], ts: s
     local = (keyed
              .withColumn("_sq_s", F.sum(v).over(frame))
              .withColumn("_sq_c", F.count(v).over(frame))
-             .withColumn("_sq_r", F.row_number().over(w))
-             .withColumn("_sq_n", F.count(F.lit(1)).over(Window.partitionBy(*part))))
-    # The last p values of each chunk, in order.
-    tails = (local.filter(F.col("_sq_n") - F.col("_sq_r") < p)
+             .withColumn("_sq_r", F.row_number().over(w)))
+    # The last p values of each chunk, in order.  ``row_number() <= p`` over
+    # the reversed order is applied map-side before the shuffle, so only p
+    # rows per chunk and map task move.
+    backwards = Window.partitionBy(*part).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    position = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    tails = (keyed.withColumn("_sq_b", F.row_number().over(backwards))
+             .filter(F.col("_sq_b") <= p)
              .groupBy(*part)
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("_sq_r"), v.alias("v")))).alias("_sq_t")))
+             .agg(F.sort_array(F.collect_list(F.struct(position.alias("k"), v.alias("v")))).alias("_sq_t")))
     # Values of the last p rows before each chunk: every earlier non-empty
     # chunk holds at least one row, so p earlier chunks are enough.
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(-p, -1)

@@ -17,6 +17,19 @@ def repartition_by_key(df: DataFrame, key: str, num_partitions: int | None = Non
     return df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
 
 
+@contextlib.contextmanager
+def cached(df: DataFrame, storage_level=None):
+    """Materialize ``df`` once (memory, spilling to disk) for the queries
+    run inside the block, and release it afterwards."""
+    from pyspark import StorageLevel
+    kept = df.persist(storage_level or StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict):
     """Apply runtime SQL settings for the duration of a block."""

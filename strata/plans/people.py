@@ -24,7 +24,8 @@ from strata.functions.columns import (fail_when, full_name, strict_integer, tier
 from strata.operators import changes
 from strata.operators.dedup import keep_one
 from strata.operators.versions import SnapshotTable, as_utc
-from strata.session import work_dir
+from strata.operators import catalog
+from strata.session import unique_name, work_dir
 from strata.sources import csv_text
 from strata.sources.tables import read_table
 
@@ -212,10 +213,30 @@ def gold_salary_stats(spark: SparkSession, data_dir: str, root: str | None = Non
     return spark.read.parquet(paths["salary_stats"])
 
 
-def people_layers_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The whole layered refresh; returns ``salary_stats`` read back from
-    gold."""
-    return gold_salary_stats(spark, data_dir, root)
+def register_layers(spark: SparkSession, paths: dict, prefix: str) -> dict:
+    """Give each stored layer a catalog name: one namespace per layer
+    (``<prefix>_bronze``, ``<prefix>_silver``, ``<prefix>_gold``), each table
+    over its folder.  Returns the table names."""
+    layer_of = {"bronze": "bronze", "silver": "silver", "price_tier_count": "gold",
+                "salary_stats": "gold"}
+    names = {}
+    for table, path in paths.items():
+        namespace = f"{prefix}_{layer_of[table]}"
+        catalog.ensure_namespace(spark, namespace)
+        name = f"{namespace}.{table}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet LOCATION '{path}'")
+        names[table] = name
+    return names
+
+
+def people_layers_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                          prefix: str | None = None) -> DataFrame:
+    """The whole layered refresh, each layer also named in its own catalog
+    namespace; returns ``salary_stats`` read back from the gold table."""
+    root = root or work_dir(spark, "people_layers")
+    paths = refresh_layers(spark, people_lines(spark, data_dir), root)
+    names = register_layers(spark, paths, prefix or unique_name("people"))
+    return spark.table(names["salary_stats"])
 
 
 # ------------------------------------------------- row-level transforms

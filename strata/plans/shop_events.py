@@ -31,7 +31,7 @@ from strata.operators.dedup import distinct_with_min
 from strata.operators.joins import suffixed_join
 from strata.operators.layout import repartition_by_key
 from strata.operators.ordering import with_position
-from strata.session import work_dir
+from strata.session import unique_name, work_dir
 from strata.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_time", "event_type", "product_id", "category_id", "category_code",
@@ -90,8 +90,15 @@ def event_type_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir).select("event_type").distinct()
 
 
-def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir).groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
+def event_type_counts(spark: SparkSession, data_dir: str, via_sql: bool = False) -> DataFrame:
+    """Rows per raw event type.  ``via_sql`` names the table as a temporary
+    view and asks the same question in SQL; the plans are the same."""
+    df = events(spark, data_dir)
+    if via_sql:
+        view = unique_name("shop_event")
+        df.createOrReplaceTempView(view)
+        return spark.sql(f"SELECT event_type, count(*) AS event_count FROM {view} GROUP BY event_type")
+    return df.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
 def category_top_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,12 +90,12 @@ def people_csv_rejects(spark: SparkSession, data_dir: str, root: str | None = No
     id, birthdate or salary.  Accepted rows and rejected lines are stored in
     separate tables; the rejected lines are returned as stored."""
     root = root or work_dir(spark, "people_intake")
-    lines = people_lines(spark, data_dir)
-    bad = csv_text.rejects(lines)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    good = (csv_text.typed(lines, keep=("file_name", "line_no"))
-            .join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
-    good.drop("file_name", "line_no").write.mode("overwrite").parquet(f"{root}/accepted")
+    checked = csv_text.classify(people_lines(spark, data_dir))
+    bad = checked.filter(F.col("reason").isNotNull())
+    bad.select("file_name", "line_no", "line", "field_count", "reason") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    good = checked.filter(F.col("reason").isNull()).select(*csv_text.PEOPLE_COLUMNS)
+    good.write.mode("overwrite").parquet(f"{root}/accepted")
     return spark.read.parquet(f"{root}/quarantine")
 
 

@@ -116,27 +116,35 @@ def typed(lines: DataFrame, schema=PEOPLE_SCHEMA, keep=()) -> DataFrame:
                                 for i, (n, t) in enumerate(schema)])
 
 
-def rejects(lines: DataFrame, schema=PEOPLE_SCHEMA, checked=("id", "birthdate", "salary"),
-            file_name="file_name", line_no="line_no") -> DataFrame:
-    """Data lines that do not fit the declared schema.
-
-    A line is rejected when its field count differs from the schema, or when
-    a non-empty field in ``checked`` is not a valid value of its type.
-    Returns ``file_name``, ``line_no``, ``line`` (carriage return dropped),
-    ``field_count`` and ``reason`` (``field_count`` or ``bad_value``).
-    """
+def classify(lines: DataFrame, schema=PEOPLE_SCHEMA, checked=("id", "birthdate", "salary"),
+             file_name="file_name", line_no="line_no") -> DataFrame:
+    """Every data line with its typed values and a ``reason`` it cannot be
+    accepted (NULL when it can): ``field_count`` when the number of fields
+    differs from the schema, else ``bad_value`` when a non-empty field in
+    ``checked`` is not a valid value of its type.  A per-line test, so
+    accepted rows and rejected lines split without a join."""
     width = len(schema)
     rows = text_lines(lines, include_header=False).select(
         file_name, line_no, F.col("_text").alias("line"),
         field_values(F.col("_text")).alias("_f"))
-    rows = rows.withColumn("field_count", F.size("_f"))
+    typed_cols = [_typed(F.col("_f"), i, t).alias(n) for i, (n, t) in enumerate(schema)]
     bad = F.lit(False)
     for i, (name, type_name) in enumerate(schema):
         if name in checked:
             bad = bad | (F.get("_f", i).isNotNull() & _typed(F.col("_f"), i, type_name).isNull())
-    reason = (F.when(F.col("field_count") != width, F.lit("field_count"))
-              .when(bad, F.lit("bad_value")))
-    return (rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    count = F.size("_f")
+    reason = F.when(count != width, F.lit("field_count")).when(bad, F.lit("bad_value"))
+    return rows.select(file_name, line_no, "line", count.alias("field_count"),
+                       reason.alias("reason"), *typed_cols)
+
+
+def rejects(lines: DataFrame, schema=PEOPLE_SCHEMA, checked=("id", "birthdate", "salary"),
+            file_name="file_name", line_no="line_no") -> DataFrame:
+    """Data lines that do not fit the declared schema: ``file_name``,
+    ``line_no``, ``line`` (carriage return dropped), ``field_count`` and
+    ``reason`` (see ``classify``)."""
+    return (classify(lines, schema, checked, file_name, line_no)
+            .filter(F.col("reason").isNotNull())
             .select(file_name, line_no, "line", "field_count", "reason"))
 
 

@@ -363,6 +363,35 @@ def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
                         .cast("double")))
 
 
+def shop_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of event_time: sessions that viewed, added to cart and
+    purchased (event type trimmed, case ignored; rows without a session are
+    left out), and purchasing sessions per viewing session."""
+    df = events(spark, data_dir).filter(F.col("user_session").isNotNull())
+    kind = normalized_event_type("event_type")
+    per_day = df.groupBy(utc_date("event_time").alias("event_date")).agg(
+        F.count_distinct(F.when(kind == "view", F.col("user_session"))).alias("view_sessions"),
+        F.count_distinct(F.when(kind == "cart", F.col("user_session"))).alias("cart_sessions"),
+        F.count_distinct(F.when(kind == "purchase", F.col("user_session"))).alias("purchase_sessions"))
+    return per_day.withColumn(
+        "purchase_rate",
+        F.when(F.col("view_sessions") > 0, F.col("purchase_sessions") / F.col("view_sessions")))
+
+
+def shop_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: its user (the smallest, should a session name several),
+    first and last event time, rows, distinct products, and whether it holds
+    a purchase.  One aggregation, combined map-side."""
+    df = events(spark, data_dir).filter(F.col("user_session").isNotNull())
+    return df.groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("product_id").alias("products"),
+        F.max(is_purchase("event_type")).alias("purchased"))
+
+
 def revenue_by_area(events_df: DataFrame, shopper: DataFrame, state_area: DataFrame) -> DataFrame:
     """Purchase revenue and count per sales area and UTC month.
 
@@ -746,3 +775,21 @@ GROUP BY source_file
 """
 
 EVENTS_REPARTITION_BY_USER_SQL = f"SELECT {_EVENT_COLS_UTC} FROM shop_event"
+
+SHOP_FUNNEL_BY_DAY_SQL = f"""
+SELECT event_date, view_sessions, cart_sessions, purchase_sessions,
+       CASE WHEN view_sessions > 0 THEN CAST(purchase_sessions AS DOUBLE) / view_sessions END AS purchase_rate
+FROM (SELECT CAST({_UTC} AS DATE) AS event_date,
+             count(DISTINCT CASE WHEN lower(trim(event_type)) = 'view' THEN user_session END) AS view_sessions,
+             count(DISTINCT CASE WHEN lower(trim(event_type)) = 'cart' THEN user_session END) AS cart_sessions,
+             count(DISTINCT CASE WHEN lower(trim(event_type)) = 'purchase' THEN user_session END)
+               AS purchase_sessions
+      FROM shop_event WHERE user_session IS NOT NULL GROUP BY 1)
+"""
+
+SHOP_SESSION_SUMMARY_SQL = f"""
+SELECT user_session, min(user_id) AS user_id, min({_UTC}) AS first_event_time,
+       max({_UTC}) AS last_event_time, count(*) AS events, count(DISTINCT product_id) AS products,
+       coalesce(bool_or(lower(trim(event_type)) = 'purchase'), false) AS purchased
+FROM shop_event WHERE user_session IS NOT NULL GROUP BY user_session
+"""

@@ -278,8 +278,11 @@ _RANK_TIE_BREAK = [c for c in EVENT_COLUMNS if c not in ("user_id", "price")]
 
 def user_price_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events numbered from the most expensive down."""
+    # The tie-break starts with event_time, so its hour is a chunk that
+    # spreads one hot (user, price) over many tasks.
+    hour = F.coalesce(F.floor(F.unix_seconds("event_time") / 3600), F.lit(-(2 ** 62)))
     return ranking.with_row_number(events(spark, data_dir), ["user_id"], "price",
-                                   _asc_nulls_first(_RANK_TIE_BREAK))
+                                   _asc_nulls_first(_RANK_TIE_BREAK), chunk=hour)
 
 
 def user_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:

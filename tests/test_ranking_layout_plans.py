@@ -126,3 +126,23 @@ def test_builtin_label_stays_in_the_jvm(spark):
     same = shop_events.event_price_label(spark, data_dir, method="udf").exceptAll(
         shop_events.event_price_label(spark, data_dir))
     assert same.count() == 0
+
+
+def test_row_number_with_chunks_matches_plain_window(spark):
+    import datetime as dt
+    from pyspark.sql import Window
+    base = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    # Made-up rows: one (user, price) pair spread over many chunks, NULL
+    # prices and repeated rows.
+    data = [(1, 5.0, base + dt.timedelta(seconds=i), f"p{i % 3}") for i in range(50)]
+    data += [(1, None, base, "x"), (1, None, base, "x"), (1, 9.0, base, "y"), (2, 5.0, base, "z")]
+    df = spark.createDataFrame(data, "user_id bigint, price double, t timestamp, tag string")
+    tie = [F.col("t").asc_nulls_first(), F.col("tag").asc_nulls_first()]
+    chunk = F.floor(F.unix_seconds("t") / 7)
+    got = ranking.with_row_number(df, ["user_id"], "price", tie, chunk=chunk)
+    w = Window.partitionBy("user_id").orderBy(F.col("price").desc_nulls_last(), *tie)
+    want = df.withColumn("row_number", F.row_number().over(w))
+    key = lambda r: (r.user_id, r.row_number)
+    assert sorted(map(tuple, got.collect()), key=lambda r: (r[0], r[-1])) == \
+        sorted(map(tuple, want.collect()), key=lambda r: (r[0], r[-1]))
+    assert sorted(key(r) for r in got.collect()) == sorted(key(r) for r in want.collect())

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from strata.operators import catalog
 from strata.operators.changes import key_violations
 from strata.session import unique_name, work_dir
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 
-MEMBER_COLUMNS = "id BIGINT, name STRING, age INT"
-WIDE_COLUMNS = "id BIGINT, name STRING, age INT, salary INT"
+# Declared columns; NOT NULL and the key are recorded but, on Parquet, not
+# enforced -- key_violations checks them.
+MEMBER_COLUMNS = "id BIGINT NOT NULL, name STRING, age INT"
+WIDE_COLUMNS = "id BIGINT NOT NULL, name STRING, age INT, salary INT"
 
 # New salaries per member id used when the caller gives none: five ids, the
 # largest value near the top of the integer column.
@@ -71,12 +73,20 @@ def member_insert_values(spark: SparkSession, data_dir: str, rows: list | None =
     return spark.table(table)
 
 
-def member_view_name_age(spark: SparkSession, data_dir: str, namespace: str | None = None,
-                         root: str | None = None) -> DataFrame:
-    """A stored view of members' names and ages; inserting into it is
-    refused."""
-    namespace, root = _namespace(spark, namespace, root)
-    table = setup_members(spark, members(spark, data_dir), namespace, root)
+def register_source(spark: SparkSession, data_dir: str, namespace: str) -> str:
+    """The member Parquet data as a catalog table (no copy)."""
+    catalog.ensure_namespace(spark, namespace)
+    name = f"{namespace}.member"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet "
+              f"LOCATION '{table_path(data_dir, 'member')}'")
+    return name
+
+
+def member_view_name_age(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """A stored view of members' names and ages over the member table
+    itself, so it follows later changes; inserting into it is refused."""
+    namespace = namespace or unique_name("club")
+    table = register_source(spark, data_dir, namespace)
     view = f"{namespace}.member_name_age"
     catalog.create_view(spark, view, f"SELECT name, age FROM {catalog.quote(table)}")
     if not catalog.is_read_only(spark, view, ("probe", 1)):

@@ -34,8 +34,11 @@ def sql_literal(value) -> str:
     return f"'{text}'"
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
+def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """``CREATE NAMESPACE IF NOT EXISTS``, in ``location`` when given (else
+    under the session warehouse)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}{where}")
 
 
 def create_table(spark: SparkSession, name: str, columns: str, location: str,

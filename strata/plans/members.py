@@ -44,7 +44,7 @@ def setup_members(spark: SparkSession, source: DataFrame, namespace: str, root:
     """Create ``namespace.members`` if missing (key ``id`` declared, not
     enforced) and append ``source``'s id, name and age by position.
     Returns the table name."""
-    catalog.ensure_namespace(spark, namespace)
+    catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db")
     table = f"{namespace}.members"
     catalog.create_table(spark, table, MEMBER_COLUMNS, f"{root}/members", primary_key="id")
     source.select("id", "name", "age").write.insertInto(table)
@@ -73,9 +73,10 @@ def member_insert_values(spark: SparkSession, data_dir: str, rows: list | None =
     return spark.table(table)
 
 
-def register_source(spark: SparkSession, data_dir: str, namespace: str) -> str:
+def register_source(spark: SparkSession, data_dir: str, namespace: str,
+                    root: str | None = None) -> str:
     """The member Parquet data as a catalog table (no copy)."""
-    catalog.ensure_namespace(spark, namespace)
+    catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db" if root else None)
     name = f"{namespace}.member"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet "
               f"LOCATION '{table_path(data_dir, 'member')}'")
@@ -86,7 +87,7 @@ def member_view_name_age(spark: SparkSession, data_dir: str, namespace: str | No
     """A stored view of members' names and ages over the member table
     itself, so it follows later changes; inserting into it is refused."""
     namespace = namespace or unique_name("club")
-    table = register_source(spark, data_dir, namespace)
+    table = register_source(spark, data_dir, namespace, work_dir(spark, "club"))
     view = f"{namespace}.member_name_age"
     catalog.create_view(spark, view, f"SELECT name, age FROM {catalog.quote(table)}")
     if not catalog.is_read_only(spark, view, ("probe", 1)):

@@ -213,7 +213,7 @@ def gold_salary_stats(spark: SparkSession, data_dir: str, root: str | None = Non
     return spark.read.parquet(paths["salary_stats"])
 
 
-def register_layers(spark: SparkSession, paths: dict, prefix: str) -> dict:
+def register_layers(spark: SparkSession, paths: dict, prefix: str, root: str | None = None) -> dict:
     """Give each stored layer a catalog name: one namespace per layer
     (``<prefix>_bronze``, ``<prefix>_silver``, ``<prefix>_gold``), each table
     over its folder.  Returns the table names."""
@@ -222,7 +222,7 @@ def register_layers(spark: SparkSession, paths: dict, prefix: str) -> dict:
     names = {}
     for table, path in paths.items():
         namespace = f"{prefix}_{layer_of[table]}"
-        catalog.ensure_namespace(spark, namespace)
+        catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db" if root else None)
         name = f"{namespace}.{table}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet LOCATION '{path}'")
         names[table] = name
@@ -235,7 +235,7 @@ def people_layers_refresh(spark: SparkSession, data_dir: str, root: str | None =
     namespace; returns ``salary_stats`` read back from the gold table."""
     root = root or work_dir(spark, "people_layers")
     paths = refresh_layers(spark, people_lines(spark, data_dir), root)
-    names = register_layers(spark, paths, prefix or unique_name("people"))
+    names = register_layers(spark, paths, prefix or unique_name("people"), root)
     return spark.table(names["salary_stats"])
 
 

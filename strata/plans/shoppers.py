@@ -44,10 +44,11 @@ def _cols() -> str:
     return ", ".join(SHOPPER_COLUMNS)
 
 
-def register_source(spark: SparkSession, data_dir: str, namespace: str) -> str:
+def register_source(spark: SparkSession, data_dir: str, namespace: str,
+                    root: str | None = None) -> str:
     """The shopper Parquet data as a catalog table (no copy), so views can
     be stored over it and follow its changes."""
-    catalog.ensure_namespace(spark, namespace)
+    catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db" if root else None)
     name = f"{namespace}.shopper"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet "
               f"LOCATION '{table_path(data_dir, 'shopper')}'")
@@ -104,7 +105,7 @@ def compact(spark: SparkSession, name: str, root: str, target_bytes: int = TARGE
 def _layout(spark: SparkSession, data_dir: str, namespace: str | None, root: str | None):
     namespace = namespace or unique_name("shop")
     root = root or work_dir(spark, "shopper_layout")
-    source = register_source(spark, data_dir, namespace)
+    source = register_source(spark, data_dir, namespace, root)
     name = f"{namespace}.shopper_by_state"
     create_state_layout(spark, source, name, root)
     return source, name, root
@@ -176,7 +177,7 @@ def shopper_masked_view(spark: SparkSession, data_dir: str, states: list[str] |
                         namespace: str | None = None) -> DataFrame:
     """The restricted view; an insert into it is refused."""
     namespace = namespace or unique_name("shop")
-    source = register_source(spark, data_dir, namespace)
+    source = register_source(spark, data_dir, namespace, work_dir(spark, "shopper_view"))
     view = f"{namespace}.shopper_restricted"
     create_masked_view(spark, source, view, states or DEFAULT_VISIBLE_STATES)
     if not catalog.is_read_only(spark, view, (0, "probe", None, "QA", "probe", None)):

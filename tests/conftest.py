@@ -18,7 +18,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="strata-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="strata-tests", shuffle_partitions=8,
+                            conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="strata-wh-")})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="strata-tests-")
         session.sparkContext.setCheckpointDir(folder)

@@ -34,6 +34,11 @@ HISTORY_SCHEMA = StructType([
 _BARE_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
+def from_micros(micros: int) -> dt.datetime:
+    """Epoch microseconds as an aware UTC datetime."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def as_utc(value) -> dt.datetime:
     """A date, datetime or ISO text as an aware UTC datetime; a bare date is
     midnight UTC and text without a zone is read as UTC."""
@@ -64,7 +69,13 @@ class SnapshotTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted(hist.collect(), key=lambda r: r["version"])
+        # Times travel as epoch microseconds, so no time zone setting of the
+        # session or of this process can shift them.
+        rows = hist.select("version", F.unix_micros("committed_at").alias("micros"),
+                           "operation", "num_rows", "path").collect()
+        return sorted(({"version": r["version"], "committed_at": from_micros(r["micros"]),
+                        "operation": r["operation"], "num_rows": r["num_rows"], "path": r["path"]}
+                       for r in rows), key=lambda r: r["version"])
 
     def exists(self) -> bool:
         return bool(self._history_rows())

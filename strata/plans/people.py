@@ -23,7 +23,7 @@ from strata.functions.columns import (fail_when, full_name, strict_integer, tier
                                       trim_to_null, utc_date, utc_instant)
 from strata.operators import changes
 from strata.operators.dedup import keep_one
-from strata.operators.versions import SnapshotTable, as_utc
+from strata.operators.versions import SnapshotTable, as_utc, from_micros
 from strata.operators import catalog
 from strata.session import unique_name, work_dir
 from strata.sources import csv_text
@@ -348,17 +348,18 @@ def incremental_merge(spark: SparkSession, table: SnapshotTable, batch_with_time
     the greatest ``updated_at`` merged as the new mark.  With nothing new,
     neither the table nor the mark changes."""
     try:
-        mark = spark.read.parquet(mark_path).first()["mark"]
+        mark = from_micros(spark.read.parquet(mark_path).select(F.unix_micros("mark")).first()[0])
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         mark = default_mark
     fresh = batch_with_time.filter(F.col("updated_at") > F.lit(as_utc(mark)))
-    newest = fresh.agg(F.max("updated_at").alias("mark")).first()["mark"]
+    newest = fresh.agg(F.unix_micros(F.max("updated_at"))).first()[0]
     if newest is None:
         return table.latest()
     table.commit(merge_updates(table.latest(), fresh), "merge", committed_at)
-    spark.createDataFrame([(as_utc(newest),)], "mark timestamp").write.mode("overwrite").parquet(mark_path)
+    spark.createDataFrame([(from_micros(newest),)], "mark timestamp") \
+        .write.mode("overwrite").parquet(mark_path)
     return table.latest()
 
 

@@ -32,8 +32,8 @@ def test_incremental_merge_after_earlier_merge_equals_one_merge(spark, scratch):
     after = people.incremental_merge(spark, table, batch, mark_path, MARK, "2026-12-22T12:00:00Z")
     assert _bag(after) == _bag(whole)
 
-    stored = spark.read.parquet(mark_path).first()["mark"]
-    newest = batch.agg(F.max("updated_at")).first()[0]
+    stored = spark.read.parquet(mark_path).select(F.unix_micros("mark")).first()[0]
+    newest = batch.agg(F.unix_micros(F.max("updated_at"))).first()[0]
     assert stored == newest
     # Nothing newer than the stored mark: no new version, same rows.
     version = table.latest_version()

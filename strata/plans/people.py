@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from strata.functions.columns import (fail_when, full_name, strict_integer, tier,
-                                      trim_to_null, utc_date, utc_instant)
+from strata.functions.columns import (full_name, strict_integer, tier, trim_to_null, utc_date,
+                                      utc_instant)
 from strata.operators import changes
 from strata.operators.dedup import keep_one
 from strata.operators.versions import SnapshotTable, as_utc, from_micros

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import mask_email, trim_to_null
+from strata.functions.columns import trim_to_null
 from strata.operators import catalog
 from strata.operators.layout import write_clustered, write_compacted
 from strata.session import unique_name, work_dir

@@ -165,11 +165,13 @@ def infer_types(strings: DataFrame) -> DataFrame:
                                      & v.try_cast("double").isNotNull())).alias(f"{c}|double"),
             F.bool_and(v.isNull() | utc_instant(v).isNotNull()).alias(f"{c}|timestamp"),
         ]
+    checks += [F.count(c).alias(f"{c}|n") for c in strings.columns]
     flags = strings.agg(*checks).first().asDict()
     out = []
     for c in strings.columns:
         chosen = "string"
-        for t in _INFER_ORDER[:-1]:
+        # A column with no values at all stays text.
+        for t in _INFER_ORDER[:-1] if flags[f"{c}|n"] else ():
             if flags.get(f"{c}|{t}"):
                 chosen = t
                 break

@@ -8,9 +8,9 @@ checked by ``changes.key_violations``; Parquet tables do not enforce them.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 
@@ -92,7 +92,7 @@ def switch_view(spark: SparkSession, name: str, query: str) -> None:
 def is_read_only(spark: SparkSession, name: str, probe_row: tuple) -> bool:
     """True if inserting ``probe_row`` into ``name`` is refused.  The refusal
     is expected, so PySpark's error log for it is muted meanwhile."""
-    quiet = logging.getLogger("SQLQueryContextLogger")
+    quiet = PySparkLogger.getLogger("SQLQueryContextLogger")
     was = quiet.disabled
     quiet.disabled = True
     try:

@@ -146,3 +146,27 @@ def test_row_number_with_chunks_matches_plain_window(spark):
     assert sorted(map(tuple, got.collect()), key=lambda r: (r[0], r[-1])) == \
         sorted(map(tuple, want.collect()), key=lambda r: (r[0], r[-1]))
     assert sorted(key(r) for r in got.collect()) == sorted(key(r) for r in want.collect())
+
+
+def test_stream_daily_counts_match_batch_after_restart(spark, scratch):
+    import datetime as dt
+    utc = dt.timezone.utc
+    # Made-up delivered rows: a late row for an earlier day, a NULL type and
+    # types differing only in case, in two arrival waves.
+    schema = "event_time timestamp, event_type string, source_file string"
+    day = lambda d, h: dt.datetime(2026, 10, d, h, tzinfo=utc)
+    first = spark.createDataFrame([(day(1, 1), "view", "a"), (day(1, 2), "View", "a"),
+                                   (day(2, 3), None, "b")], schema)
+    second = spark.createDataFrame([(day(1, 23), "view", "c"), (day(3, 0), "view", "c"),
+                                    (day(3, 0), "view", "d")], schema)
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    first.write.partitionBy("source_file").parquet(landing)
+    event_files.run_daily_counts(spark, landing, store, ckpt, first.schema, max_files_per_trigger=1)
+    second.write.mode("append").partitionBy("source_file").parquet(landing)
+    table = event_files.run_daily_counts(spark, landing, store, ckpt, first.schema,
+                                         max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in table.latest().collect())
+    want = sorted(tuple(r) for r in event_files.daily_counts(first.unionByName(second)).collect())
+    assert got == want
+    assert (dt.date(2026, 10, 1), "view", 2) in got
+    assert table.latest_version() >= 3

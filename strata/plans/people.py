@@ -665,3 +665,19 @@ exp AS (SELECT {_PEOPLE_COLS}, 'export' AS source FROM (
           FROM people WHERE id IS NOT NULL) WHERE rn = 1)
 SELECT * FROM upd
 UNION ALL SELECT * FROM exp WHERE id NOT IN (SELECT id FROM upd)"""
+
+_DECLARED = ", ".join(f"('{n}', '{t}')" for n, t in csv_text.PEOPLE_SCHEMA)
+
+PEOPLE_SCHEMA_DIFF_SQL = f"""
+WITH declared(col, t) AS (VALUES {_DECLARED}),
+batch AS (
+  SELECT column_name AS col,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS t
+  FROM information_schema.columns WHERE table_name = 'person_update')
+SELECT coalesce(d.col, b.col) AS "column", d.t AS table_type, b.t AS batch_type
+FROM declared d FULL JOIN batch b ON lower(d.col) = lower(b.col)
+WHERE d.t IS DISTINCT FROM b.t
+"""

@@ -170,3 +170,17 @@ def test_stream_daily_counts_match_batch_after_restart(spark, scratch):
     assert got == want
     assert (dt.date(2026, 10, 1), "view", 2) in got
     assert table.latest_version() >= 3
+
+
+def test_bounded_broadcast_and_aggregate_before_join(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    join_plan = _plan(shop_events.month_product_join(spark, data_dir))
+    assert "BroadcastHashJoin" in join_plan and "TakeOrderedAndProject" in join_plan
+    ev = shop_events.events(spark, data_dir)
+    shopper = spark.read.parquet(os.path.join(data_dir, "shopper.parquet"))
+    areas = spark.read.parquet(os.path.join(data_dir, "state_area.parquet"))
+    plan = shop_events.revenue_by_area(ev, shopper, areas)._jdf.queryExecution().optimizedPlan().toString()
+    # The per-(user, month) aggregate sits below the join with shoppers.
+    lines = plan.splitlines()
+    first_join = next(i for i, l in enumerate(lines) if "Join" in l)
+    assert any("Aggregate" in l for l in lines[first_join:])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
     characters (one row at least), so that the memory of vectorized text work
     does not follow the batch size.  NULL texts come as empty strings."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= block_chars or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + block_chars)))
+            block = batch.slice(start, stop - start)
+            yield block, [t or "" for t in block.column(column).to_pylist()]
+            start = stop
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -29,7 +29,7 @@ from strata.llm.common import text_blocks, tokenizer_file
 MODEL_NAME = "piece_bpe_32k.model"
 MARK = "▁"
 LONG_WORD = 200
-MAX_KNOWN = 500_000  # words a worker remembers before it starts afresh
+MAX_KNOWN = 200_000  # words a worker remembers before it starts afresh
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _NO_PAIR = 1 << 30
 _SHIFT = 21  # ids and code points stay below 2 ** 21
@@ -281,7 +281,7 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches):
         loaded = load_model(tokenizer_file(model, MODEL_NAME))
         for batch in batches:
-            texts = [loaded.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            texts = [loaded.decode(ids.as_py() or []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, pieces, simhash
+from strata.llm import packing, passages, pieces, quality, simhash, winnowing
+from strata.llm.common import fold
 from strata.sources.tables import read_table
 
 
@@ -22,6 +23,28 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that occurred before."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents"), span=3, min_words=25)
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed fingerprint against that of its text with
+    the last half replaced by the next document's beginning."""
+    return winnowing.edit_resistance(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, by a classifier that
+    learned from two thirds of the labelled ids."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = fold("doc_id", 3) == 1
+    model = quality.train(quality.sample_labels(docs, labels.filter(~held_out)))
+    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, as digests."""
     both = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))

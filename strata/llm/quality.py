@@ -89,7 +89,7 @@ class TextClassifier:
         return float(1 / (1 + np.exp(-self.bias - self.margins[features(text)].mean(dtype=np.float64))))
 
 
-def train(labelled: DataFrame, dimensions: int = 8, epochs: int = 8, rate: float = 0.5, batch: int = 32,
+def train(labelled: DataFrame, dimensions: int = 8, steps: int = 600, rate: float = 5.0, batch: int = 32,
           seed: int = 7) -> TextClassifier:
     """Fit on ``labelled`` (``text``, ``label`` 0 or 1), which the caller has
     bounded: its features are held on the driver, about 15 KB a document.
@@ -112,9 +112,8 @@ def train(labelled: DataFrame, dimensions: int = 8, epochs: int = 8, rate: float
     top = random.normal(0, 1 / dimensions, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     weight = np.where(labels == 1, len(labels) / 2 / positive, len(labels) / 2 / (len(labels) - positive))
-    steps = epochs * -(-len(labels) // batch)
     step = 0
-    for _ in range(epochs):
+    while step < steps:
         mixed = order[random.permutation(len(order))]
         for at in range(0, len(mixed), batch):
             chosen = mixed[at:at + batch]
@@ -128,7 +127,7 @@ def train(labelled: DataFrame, dimensions: int = 8, epochs: int = 8, rate: float
             chance /= chance.sum(1, keepdims=True)
             chance[np.arange(len(chosen)), labels[chosen]] -= 1
             error = chance * (weight[chosen] / len(chosen))[:, None].astype(np.float32)
-            now = rate * (1 - step / steps)
+            now = rate * max(0, 1 - step / steps)
             back = error @ top.T
             top -= now * average.T @ error
             bias -= now * error.sum(0)
@@ -141,7 +140,7 @@ def train(labelled: DataFrame, dimensions: int = 8, epochs: int = 8, rate: float
     return TextClassifier((table_of @ gap).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def sample_labels(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> DataFrame:
+def sample_labels(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``.  The ids are picked by hash, so

@@ -6,10 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, passages, pieces, quality, simhash, winnowing
+from strata.llm import language, packing, passages, pieces, quality, simhash, urls, winnowing
 from strata.llm.common import fold
 from strata.sources.tables import read_table
 
+# Host, path and verdict of each address rule.
+URL_RULES = [
+    ("com", "/", urls.ALLOW),
+    ("example.com", "/en/", urls.BLOCK),
+    ("www.example.com", "/en/", urls.ALLOW),
+    ("net", "/es/", urls.BLOCK),
+    ("net", "/fr/", urls.BLOCK),
+]
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as tokens, packed into sequences of 2,048."""
@@ -45,6 +54,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language from its text, its markup and its address; the
+    text models learn from all documents with a known language."""
+    model = language.train_text_model(read_table(spark, data_dir, "documents"))
+    found = language.identify(language.page_rows(read_table(spark, data_dir, "pages")), model)
+    return found.withColumnRenamed("id", "page_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return urls.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, as digests."""
     both = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))

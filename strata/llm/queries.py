@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, passages, pieces, quality, simhash, urls, winnowing
+from strata.llm import language, ngrams, packing, passages, pieces, quality, simhash, urls, winnowing
 from strata.llm.common import fold
 from strata.sources.tables import read_table
 
@@ -67,6 +67,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-likelihood by single words and by the word-pair
+    model, both learned from nine tenths of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 10) == 0
+    model, words, pairs = ngrams.train(docs.filter(~held_out))
+    return ngrams.score(docs, model, words, pairs).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.vocabulary.tokens).cast("long")})
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, as digests."""
     both = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, ngrams, packing, passages, pieces, quality, simhash, urls, winnowing
+from strata.llm import language, ngrams, packing, passages, pieces, quality, simhash, urls, vectors, winnowing
 from strata.llm.common import fold
 from strata.sources.tables import read_table
 
@@ -20,6 +20,12 @@ URL_RULES = [
 ]
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product to every twentieth one."""
+    return vectors.search(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20).withColumn(
+        "rank", F.col("rank").cast("int"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as tokens, packed into sequences of 2,048."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=2048)

@@ -49,9 +49,9 @@ MAX_FILTER_BYTES = 64 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit keys of all texts' tokens end to end, and the number of tokens of
-    each text.  Tokens are the words between ASCII white space, with A to Z in
+def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit keys of the distinct tokens, the place among them of each token
+    of all texts end to end, and the number of tokens of each text.  Tokens are the words between ASCII white space, with A to Z in
     lower case, and one end."""
     words: list[bytes] = []
     counts = []
@@ -63,17 +63,17 @@ def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, distinct = pd.factorize(np.array(words, dtype=object))
     digest = xxhash.xxh64_intdigest
     keys = np.array([digest(w) for w in distinct], np.uint64).view(np.int64)
-    return keys[codes], np.array(counts)
+    return keys, codes, np.array(counts)
 
 
 def _combined(blocks, names: list[str], most: int = 4_000_000):
-    """Counts of the keys of all ``blocks``, added up until ``most`` distinct
-    ones are held."""
+    """The counts of all ``blocks`` (distinct keys and their counts), added up
+    until ``most`` distinct keys are held."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for block in blocks:
-        both = np.concatenate([keys, block])
+    for new_keys, new_counts in blocks:
+        both = np.concatenate([keys, new_keys])
         order = np.argsort(both, kind="stable")
-        weights = np.concatenate([counts, np.ones(len(block), np.int64)])[order]
+        weights = np.concatenate([counts, new_counts])[order]
         starts = np.flatnonzero(np.diff(both[order], prepend=both[order[:1]] - 1)) if len(both) else order
         keys, counts = both[order][starts], np.add.reduceat(weights, starts) if len(both) else weights
         if len(keys) > most:
@@ -84,8 +84,12 @@ def _combined(blocks, names: list[str], most: int = 4_000_000):
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``key`` and ``n`` of every distinct token, counted per task first."""
+    def counts(texts):
+        keys, codes, _ = token_keys(texts)
+        return keys, np.bincount(codes, minlength=len(keys))
+
     def run(batches):
-        yield from _combined((token_keys(texts)[0] for _, texts in text_blocks(batches, block_chars=4_000_000)), ["key", "n"])
+        yield from _combined((counts(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -116,12 +120,12 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pairs(texts):
-        keys, counts = token_keys(texts)
-        places = shared.value.places(keys)
+        keys, codes, counts = token_keys(texts)
+        places = shared.value.places(keys)[codes]
         frequent = (places >= 0) & shared.value.paired[places]
         both = frequent[:-1] & frequent[1:]
         both[np.cumsum(counts)[:-1] - 1] = False
-        return places[:-1][both] << 32 | places[1:][both]
+        return np.unique(places[:-1][both] << 32 | places[1:][both], return_counts=True)
 
     def run(batches):
         yield from _combined((pairs(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["pair", "n"])
@@ -232,10 +236,10 @@ def train(docs: DataFrame, vocabulary_size: int = VOCABULARY, paired: int = PAIR
 
 def _score_block(model: PairModel, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
     """What one pass over the texts knows of their scores."""
-    keys, counts = token_keys(texts)
+    keys, codes, counts = token_keys(texts)
     ends = np.cumsum(counts)
     starts = ends - counts
-    words, places = model.vocabulary, model.vocabulary.places(keys)
+    words, places = model.vocabulary, model.vocabulary.places(keys)[codes]
     inside = places >= 0
     alone = np.where(inside, words.chance(words.counts[places]), 1.0)
     first = np.concatenate([[-1], places[:-1]])
@@ -251,13 +255,14 @@ def _score_block(model: PairModel, texts: list[str]) -> dict[str, np.ndarray | p
     split = lambda at, values: pa.ListArray.from_arrays(
         np.concatenate([[0], np.searchsorted(at, ends)]).astype(np.int32), pa.array(values))
     if model.filter:
-        chance[asked] += count_of(model.filter.level(pairs)) / total[asked]
+        distinct, turn = np.unique(pairs, return_inverse=True)
+        chance[asked] += count_of(model.filter.level(distinct))[turn] / total[asked]
         pairs = asked = asked[:0]
     floors, totals = chance[asked], total[asked]
     chance[asked] = 1.0
     out["score"] = np.add.reduceat(np.log10(chance), starts)
     rare = np.flatnonzero(~inside)
-    return out | {"rare": split(rare, keys[rare]), "pairs": split(asked, pairs), "floors": split(asked, floors),
+    return out | {"rare": split(rare, keys[codes[rare]]), "pairs": split(asked, pairs), "floors": split(asked, floors),
                   "totals": split(asked, totals)}
 
 
@@ -275,7 +280,7 @@ def score(docs: DataFrame, model: PairModel, words: DataFrame, pairs: DataFrame)
 
     def run(batches):
         row = TaskContext.get().partitionId() << 40
-        for block, texts in text_blocks(batches):
+        for block, texts in text_blocks(batches, block_chars=4_000_000):
             found = {"row": np.arange(row, row + len(texts)), "doc_id": block.column("doc_id"),
                      **_score_block(shared.value, texts)}
             row += len(texts)

@@ -8,7 +8,8 @@ visits leaves.
 
 How many leaves to visit is calibrated: some queries are compared with every
 vector, and visits are widened until the wished share of their true neighbours
-is reached.  The searches then meet the leaves' vectors in one join by leaf.
+is reached.  Neighbouring leaves share a shelf.  A query goes once to each
+shelf that holds leaves it visits, and gets the best of them back.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from strata.llm.common import staged
 
 LEAF_ROWS = 400
 BRANCHES = 12
-SHARD_ROWS = 5000  # vectors of one leaf that one task compares at once
+SHELF_ROWS = 20_000  # vectors that one task compares with the queries
 
 
 @dataclass
@@ -118,11 +119,13 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         products[query_ids[part, None] == ids[order]] = -np.inf
         if products.shape[1] > k:
             # Everything that reaches the k-th best product, ties included.
+            # A matrix product may round equal pairs apart in the last digits.
             bar = np.partition(products, -k, axis=1)[:, -k]
+            bar = bar - 1e-9 * np.abs(bar)
         else:
             bar = np.full(len(products), -np.inf)
         row, at = np.nonzero((products >= bar[:, None]) & (products > -np.inf))
-        worth = products[row, at]
+        worth = (queries[part][row] * vectors[order[at]]).sum(axis=1)
         ranked = np.lexsort((at, -worth, row))
         row, at, worth = row[ranked], at[ranked], worth[ranked]
         first = np.searchsorted(row, row)
@@ -162,7 +165,7 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97,
     rows = (usable(vectors).distinct().withColumn("copy", F.row_number().over(alike)).filter(F.col("copy") <= k + 1).drop("copy"))
     # Queries stay whole: a copy beyond the first k + 1 still asks.
     rows = staged(rows, "distinct-vectors")
-    queries = staged(usable(vectors.filter(is_query)).distinct(), "queries")
+    queries = staged(usable(vectors).filter(is_query).distinct(), "queries")
     total = rows.count()
     if not total:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
@@ -181,31 +184,54 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97,
     filed = staged(rows.mapInArrow(file, "vec_id long, vector array<double>, leaf long"), "leaves")
     most = _calibrate(filed, queries, root, leaves, k, recall, calibration_queries)
 
-    sizes = filed.groupBy("leaf").count().toArrow()
-    shards = np.ones(leaves, np.int64)
-    shards[sizes["leaf"].to_numpy()] = -(-sizes["count"].to_numpy() // SHARD_ROWS)
+    shelves = max(1, min(leaves, round(total / SHELF_ROWS)))
+    filed = filed.withColumn("shelf", F.floor(F.col("leaf") * shelves / leaves))
+    # A shelf that a few leaves overfill is split by id, and asked in parts.
+    parts = {r.shelf: -(-r["count"] // (2 * SHELF_ROWS)) for r in filed.groupBy("shelf").count().collect()}
 
     def ask(batches):
         for batch in batches:
-            order = [visits(shared.value, q, most) for q in _matrix(batch.column("vector"))] if len(batch) else []
-            pairs = [(i, leaf, shard) for i, leaves_of in enumerate(order) for leaf in leaves_of for shard in range(shards[leaf])]
-            if pairs:
-                at, leaf, shard = (pa.array(x, pa.int64()) for x in zip(*pairs))
-                yield pa.RecordBatch.from_arrays([*(c.take(at) for c in batch.columns), leaf, shard],
-                                                 names=["vec_id", "vector", "leaf", "shard"])
+            rows = []
+            for i, query in enumerate(_matrix(batch.column("vector")) if len(batch) else []):
+                wanted = {}
+                for leaf in visits(shared.value, query, most):
+                    wanted.setdefault(leaf * shelves // leaves, []).append(leaf)
+                rows += [(i, own, shelf, part) for shelf, own in wanted.items() for part in range(parts.get(shelf, 0))]
+            if rows:
+                at, own, shelf, part = zip(*rows)
+                at = pa.array(at, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(at) for c in batch.columns), pa.array(own, pa.list_(pa.int64())), pa.array(shelf, pa.int64()),
+                     pa.array(part, pa.int64())], names=["vec_id", "vector", "visited", "shelf", "part"])
 
     def compare(asked, members):
+        empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
+                          "score": pa.array([], pa.float64())})
         if not (len(asked) and len(members)):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        query_ids, ids = asked["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-        query, at, worth = _best(query_ids, _matrix(asked["vector"]), ids, _matrix(members["vector"]), k)
-        return pa.table({"query_id": query_ids[query], "vec_id": ids[at], "score": worth})
-
-    asked = queries.mapInArrow(ask, "vec_id long, vector array<double>, leaf long, shard long")
-    shard_of = F.element_at(F.array(*[F.lit(int(s)) for s in shards]), F.col("leaf").cast("int") + 1) if shards.max() > 1 else F.lit(1)
-    members = filed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shard_of.cast("long")))
-    found = asked.groupBy("leaf", "shard").cogroup(members.groupBy("leaf", "shard")).applyInArrow(
+            return empty
+        query_ids, queries_here, ids, there = (asked["vec_id"].to_numpy(), _matrix(asked["vector"]),
+                                               members["vec_id"].to_numpy(), _matrix(members["vector"]))
+        visited = asked["visited"].combine_chunks()
+        by = np.repeat(np.arange(len(asked)), np.diff(visited.offsets.to_numpy()))
+        wanted, leaf_of, found = visited.flatten().to_numpy(), members["leaf"].to_numpy(), []
+        for leaf in np.unique(leaf_of):
+            own, near = by[wanted == leaf], np.flatnonzero(leaf_of == leaf)
+            if len(own):
+                query, at, worth = _best(query_ids[own], queries_here[own], ids[near], there[near], k)
+                found.append((own[query], near[at], worth))
+        if not found:
+            return empty
+        query, at, worth = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((ids[at], -worth, query))
+        query, at, worth = query[order], at[order], worth[order]
+        keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.table({"query_id": query_ids[query[keep]], "vec_id": ids[at[keep]], "score": worth[keep]})
+
+    asked = queries.mapInArrow(ask, "vec_id long, vector array<double>, visited array<long>, shelf long, part long")
+    crowded = [F.lit(x) for pair in parts.items() if pair[1] > 1 for x in pair]
+    part_of = F.coalesce(F.create_map(*crowded)[F.col("shelf")], F.lit(1)) if crowded else F.lit(1)
+    members = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_of.cast("long")))
+    found = asked.groupBy("shelf", "part").cogroup(members.groupBy("shelf", "part")).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)

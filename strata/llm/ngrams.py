@@ -148,7 +148,8 @@ def _mixed(pairs: np.ndarray) -> np.ndarray:
 def _slots(mixed: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     """The bit, within its segment, of one probe."""
     salt = ((probe + 1) * 0xA24BAED4963EE407 + level * 0x9FB21C651E98DF25) % (1 << 64)
-    x = (mixed + np.uint64(salt)) * _MIX
+    x = (mixed ^ np.uint64(salt)) * _MIX
+    x = (x ^ x >> np.uint64(32)) * _MIX
     return (x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
 
 

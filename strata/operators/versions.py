@@ -2,13 +2,14 @@
 
 A snapshot table lives in one folder::
 
-    <root>/v000000/ ...     full copy of version 0 (Parquet)
-    <root>/v000001/ ...
+    <root>/v000000-<attempt>/ ...     full copy of version 0 (Parquet)
+    <root>/v000001-<attempt>/ ...
     <root>/_history/        one small Parquet file per commit
 
 A commit writes the new version's folder first and then appends its history
 row; readers go through the history, so they never see a half-written
-version, and a failed write leaves the previous version current.  Each
+version, and a failed write leaves the previous version current; the next
+attempt writes to a folder of its own.  Each
 version is a full copy, so a commit costs the size of the table, and there
 is one writer at a time.  Versions start at 0 and commit times never go
 backwards.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +90,7 @@ class SnapshotTable:
         when = as_utc(committed_at) if committed_at is not None else dt.datetime.now(dt.timezone.utc)
         if rows and when < as_utc(rows[-1]["committed_at"]):
             raise ValueError(f"commit time {when} is before version {rows[-1]['version']}")
-        path = f"{self.root}/v{version:06d}"
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         # The row count is gathered while the snapshot is written, not by a
         # second pass over it.
         seen = Observation(f"commit-{version}")

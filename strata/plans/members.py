@@ -22,18 +22,17 @@ from strata.sources.tables import read_table, table_path
 MEMBER_COLUMNS = "id BIGINT NOT NULL, name STRING, age INT"
 WIDE_COLUMNS = "id BIGINT NOT NULL, name STRING, age INT, salary INT"
 
-# New salaries per member id used when the caller gives none: five ids, the
-# largest value near the top of the integer column.
+# New salaries per member id used when the caller gives none.
 DEFAULT_SALARIES = {
-    130000000001: 999999999,
-    130000000002: 999999998,
-    130000000003: 22598746,
-    130000000004: 3786765,
-    130000000005: 2346635,
+    130000000001: 41500,
+    130000000002: 52300,
+    130000000003: 38750,
+    130000000004: 61200,
+    130000000005: 47900,
 }
 
 # Rows appended by the literal insert when the caller gives none.
-DEFAULT_NEW_MEMBERS = [(3, "John", 25), (4, "Jane", 30), (5, "Bob", 35)]
+DEFAULT_NEW_MEMBERS = [(910001, "Orla Finch", 41), (910002, "Tarek Osei", 29)]
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,7 @@ MEMBER_CATALOG_SETUP_SQL = "SELECT id, name, age FROM member"
 
 MEMBER_INSERT_VALUES_SQL = """
 SELECT id, name, age FROM member
-UNION ALL SELECT * FROM (VALUES (3, 'John', 25), (4, 'Jane', 30), (5, 'Bob', 35)) v(id, name, age)
+UNION ALL SELECT * FROM (VALUES (910001, 'Orla Finch', 41), (910002, 'Tarek Osei', 29)) v(id, name, age)
 """
 
 MEMBER_VIEW_NAME_AGE_SQL = "SELECT name, age FROM member"
@@ -156,9 +155,9 @@ MEMBER_SALARY_BACKFILL_SQL = "SELECT id, name, age, CAST(NULL AS INTEGER) AS sal
 
 MEMBER_SALARY_CASE_UPDATE_SQL = """
 SELECT id, name, age,
-       CAST(CASE id WHEN 130000000001 THEN 999999999 WHEN 130000000002 THEN 999999998
-                    WHEN 130000000003 THEN 22598746 WHEN 130000000004 THEN 3786765
-                    WHEN 130000000005 THEN 2346635 ELSE salary END AS INTEGER) AS salary
+       CAST(CASE id WHEN 130000000001 THEN 41500 WHEN 130000000002 THEN 52300
+                    WHEN 130000000003 THEN 38750 WHEN 130000000004 THEN 61200
+                    WHEN 130000000005 THEN 47900 ELSE salary END AS INTEGER) AS salary
 FROM member
 """
 

@@ -50,7 +50,7 @@ DEFAULT_MARK = dt.datetime(2026, 12, 8, tzinfo=dt.timezone.utc)
 UPDATED_SALARY = 70000
 
 # The person appended by the append step when the caller gives none.
-DEFAULT_NEW_PERSON = (1001, "Mara", "J", "Quill", "M",
+DEFAULT_NEW_PERSON = (880001, "Mara", "J", "Quill", "M",
                       dt.datetime(1990, 5, 15, tzinfo=dt.timezone.utc), "900-10-1001", 99999999)
 
 
@@ -224,7 +224,11 @@ def register_layers(spark: SparkSession, paths: dict, prefix: str, root: str | N
         namespace = f"{prefix}_{layer_of[table]}"
         catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db" if root else None)
         name = f"{namespace}.{table}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(name)} USING parquet LOCATION '{path}'")
+        # The table only points at its folder, so a name from an earlier run
+        # is pointed at this run's folder and no file is touched.
+        spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(name)}")
+        spark.sql(f"CREATE TABLE {catalog.quote(name)} USING parquet LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
         names[table] = name
     return names
 
@@ -306,6 +310,9 @@ def delete_born_before(df: DataFrame, cutoff=BIRTH_CUTOFF) -> DataFrame:
 def append_row(spark: SparkSession, df: DataFrame, row: tuple) -> DataFrame:
     """``df`` plus one row typed by ``df``'s own schema; no duplicate
     check.  A value outside its column's type raises."""
+    for field, value in zip(df.schema, row):
+        if isinstance(field.dataType, StringType) and not isinstance(value, (str, type(None))):
+            raise TypeError(f"{field.name} takes text, not {value!r}")
     return df.unionByName(spark.createDataFrame([row], df.schema, verifySchema=True))
 
 
@@ -627,7 +634,7 @@ _KEEP_BORN = "NOT coalesce(birthdate < TIMESTAMP '1955-01-01 00:00:00', false)"
 
 PEOPLE_DELETE_BEFORE_DATE_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people WHERE {_KEEP_BORN}"
 
-_NEW_PERSON = ("SELECT CAST(1001 AS BIGINT), 'Mara', 'J', 'Quill', 'M', TIMESTAMP '1990-05-15 00:00:00', "
+_NEW_PERSON = ("SELECT CAST(880001 AS BIGINT), 'Mara', 'J', 'Quill', 'M', TIMESTAMP '1990-05-15 00:00:00', "
                "'900-10-1001', 99999999")
 
 PEOPLE_APPEND_ROW_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people UNION ALL {_NEW_PERSON}"

@@ -179,7 +179,7 @@ def shopper_masked_view(spark: SparkSession, data_dir: str, states: list[str] |
     namespace = namespace or unique_name("shop")
     source = register_source(spark, data_dir, namespace, work_dir(spark, "shopper_view"))
     view = f"{namespace}.shopper_restricted"
-    create_masked_view(spark, source, view, states or DEFAULT_VISIBLE_STATES)
+    create_masked_view(spark, source, view, DEFAULT_VISIBLE_STATES if states is None else states)
     if not catalog.is_read_only(spark, view, (0, "probe", None, "QA", "probe", None)):
         raise RuntimeError(f"{view} accepted an insert")
     return spark.table(view)

@@ -33,8 +33,9 @@ PEOPLE_SCHEMA = (
 PEOPLE_COLUMNS = [name for name, _ in PEOPLE_SCHEMA]
 
 # One field after a comma: a quoted run (doubled quotes allowed) that ends at
-# a comma or the end of the line, or else any text up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# a comma or the end of the line, or else any text up to the next comma.  The
+# possessive runs keep the matcher's stack flat on very long fields.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def strip_cr(line="line") -> Column:

@@ -35,7 +35,7 @@ def _stream(spark: SparkSession, landing: str, schema: StructType,
 
 
 def ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, schema: StructType,
-           max_files_per_trigger: int | None = None, timeout_seconds: int | None = None) -> None:
+           max_files_per_trigger: int | None = None) -> None:
     """Load every file in ``landing`` not loaded yet into ``bronze``; runs
     until the files present at start are done."""
     rows = _stream(spark, landing, schema, max_files_per_trigger)
@@ -45,7 +45,7 @@ def ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, sche
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start(bronze))
-    query.awaitTermination(timeout_seconds)
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
 
@@ -60,8 +60,7 @@ _BATCH = "stream batch "
 
 
 def run_daily_counts(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                     schema: StructType, max_files_per_trigger: int | None = None,
-                     timeout_seconds: int | None = None) -> SnapshotTable:
+                     schema: StructType, max_files_per_trigger: int | None = None) -> SnapshotTable:
     """Bring the stored daily counts up to date with the files in
     ``landing``; returns the stored table."""
     table = SnapshotTable(spark, store)
@@ -79,7 +78,7 @@ def run_daily_counts(spark: SparkSession, landing: str, store: str, checkpoint:
              .foreachBatch(commit)
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_seconds)
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
     return table

@@ -59,4 +59,4 @@ def test_history_versions_and_reads(spark, scratch):
     assert _bag(table.read_as_of("2026-12-21 12:00:00")) == _bag(table.read_version(1))
     v1 = table.read_version(1)
     assert v1.filter(F.col("gender") == "Female").count() == 0
-    assert v1.filter(F.col("id") == 1001).count() == 0
+    assert v1.filter(F.col("id") == 880001).count() == 0

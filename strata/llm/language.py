@@ -1,10 +1,10 @@
 """Language identification by fusing several kinds of evidence.
 
-For each language the log-chances of four witnesses are added up:
+For each language the log-chances of three witnesses are added up:
 
 * the text: hashed character trigrams under per-language models;
-* the declared language, such as the ``lang`` attribute of a page, as far as
-  declarations have agreed with texts in this corpus;
+* the declared language, such as the ``lang`` attribute of a page, which is
+  right with a fixed chance;
 * the address: the share of each language on the row's host, smoothed towards
   that of its site, that towards that of its address suffix, and that towards
   the whole corpus.

@@ -10,10 +10,10 @@ import argparse
 import inspect
 import sys
 
-from strata.plans import members, people, shop_events, shoppers
+from strata.plans import members, people, people_versions, shop_events, shop_marts, shoppers
 from strata.session import build_session
 
-MODULES = (people, shop_events, members, shoppers)
+MODULES = (people, people_versions, shop_events, shop_marts, members, shoppers)
 
 
 def jobs() -> dict:

@@ -7,6 +7,7 @@ checked by ``changes.key_violations``; Parquet tables do not enforce them.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.errors import AnalysisException
@@ -55,9 +56,13 @@ def create_table(spark: SparkSession, name: str, columns: str, location: str,
               f"{parts} LOCATION '{location}'{props}")
 
 
+def properties(spark: SparkSession, name: str) -> dict:
+    """The properties stored with a table or view."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
+
+
 def declared_key(spark: SparkSession, name: str) -> str | None:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
-    return props.get("primary_key")
+    return properties(spark, name).get("primary_key")
 
 
 def insert_values(spark: SparkSession, table: str, rows: list[tuple],
@@ -77,10 +82,12 @@ def insert_select(spark: SparkSession, table: str, query: str) -> None:
     spark.sql(f"INSERT INTO {quote(table)} {query}")
 
 
-def create_view(spark: SparkSession, name: str, query: str, replace: bool = False) -> None:
+def create_view(spark: SparkSession, name: str, query: str, replace: bool = False,
+                properties: dict | None = None) -> None:
     """A stored view: it holds no data and reads its base tables each time."""
     verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-    spark.sql(f"{verb} {quote(name)} AS {query}")
+    pairs = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in (properties or {}).items())
+    spark.sql(f"{verb} {quote(name)}{f' TBLPROPERTIES ({pairs})' if pairs else ''} AS {query}")
 
 
 def switch_view(spark: SparkSession, name: str, query: str) -> None:
@@ -89,16 +96,24 @@ def switch_view(spark: SparkSession, name: str, query: str) -> None:
     create_view(spark, name, query, replace=True)
 
 
+@contextlib.contextmanager
+def muted_error_log():
+    """Keep PySpark from logging errors that the caller expects and handles."""
+    log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was = log.disabled
+    log.disabled = True
+    try:
+        yield
+    finally:
+        log.disabled = was
+
+
 def is_read_only(spark: SparkSession, name: str, probe_row: tuple) -> bool:
     """True if inserting ``probe_row`` into ``name`` is refused.  The refusal
-    is expected, so PySpark's error log for it is muted meanwhile."""
-    quiet = PySparkLogger.getLogger("SQLQueryContextLogger")
-    was = quiet.disabled
-    quiet.disabled = True
+    is expected, so it is not logged."""
     try:
-        insert_values(spark, name, [probe_row])
+        with muted_error_log():
+            insert_values(spark, name, [probe_row])
     except AnalysisException:
         return True
-    finally:
-        quiet.disabled = was
     return False

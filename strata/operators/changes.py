@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.columns import fail_when, utc_midnight
+from strata.operators.dedup import keep_one
 
 # Casts that never lose information, allowed when fitting a batch to a table.
 WIDENING = {
@@ -104,6 +105,15 @@ def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
                         f"two different rows share a {key} and its latest {time_col}")
 
 
+def first_latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """As ``latest_per_key``, but of different rows sharing the latest time
+    the one that sorts first by the columns in order is kept, NULL last."""
+    rest = [c for c in df.columns if c not in (key, time_col)]
+    timed = df.filter(F.col(key).isNotNull()).withColumn("_age", -F.unix_micros(F.col(time_col)))
+    latest = keep_one(timed, [key], by=["_age", *rest]).drop("_age")
+    return latest.unionByName(df.filter(F.col(key).isNull()))
+
+
 def unique_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per non-NULL key; exact repeats count once, and two different
     rows with the same key stop the job.  NULL-key rows pass through."""

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.sequences import null_free_keys
+
 _NULL = "_rk_null"
 _VAL = "_rk_val"
 _N = "_rk_n"
@@ -50,12 +52,13 @@ def with_rank(df: DataFrame, group: list[str], value: str, name: str = "rank",
     value; ``dense=True`` counts distinct better values instead.  With
     ``max_rank`` only rows ranked at or above it are kept.
     """
-    ranks = value_ranks(df, group, value, descending)
+    keyed, group = null_free_keys(df, group)
+    ranks = value_ranks(keyed, group, value, descending)
     pick = "dense_rank" if dense else "rank"
     ranks = ranks.select(*group, _NULL, _VAL, F.col(pick).alias(name))
     if max_rank is not None:
         ranks = ranks.filter(F.col(name) <= max_rank)
-    keyed = _value_keys(df, value)
+    keyed = _value_keys(keyed, value)
     return keyed.join(ranks, [*group, _NULL, _VAL], "inner").select(*df.columns, name)
 
 
@@ -79,7 +82,8 @@ def with_row_number(df: DataFrame, group: list[str], value: str, tie_break: list
     and a value are then numbered by many tasks, one per chunk.  Without it
     the chunk is the whole (group, value).
     """
-    keyed = _value_keys(df, value).withColumn(_CHUNK, chunk if chunk is not None else F.lit(0))
+    keyed, group = null_free_keys(df, group)
+    keyed = _value_keys(keyed, value).withColumn(_CHUNK, chunk if chunk is not None else F.lit(0))
     keys = [*group, _NULL, _VAL]
     counts = keyed.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias(_N))
     per_value = counts.groupBy(*keys).agg(F.sum(_N).alias(_N))

@@ -20,26 +20,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 _CHUNK = "_sq_chunk"
 # Chunk of rows whose time is NULL; they sort first in the order.
 _NULL_CHUNK = -(2 ** 62)
 
 
-def _keys(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
-    # Non-NULL stand-ins for the group columns (value-or-default plus an
-    # is-NULL flag), so plain equi-joins keep NULL groups together.
+def null_free_keys(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with never-NULL stand-ins for the group columns (an is-NULL flag
+    and the value or a default), and their names: plain equi-joins on them
+    keep NULL groups together."""
     keys = []
     for g in group:
-        dtype = df.schema[g].dataType
-        default = F.lit("") if isinstance(dtype, StringType) else (
-            F.lit(0).cast(dtype) if isinstance(dtype, NumericType) else None)
-        if default is None:
-            keys.append(g)
-            continue
+        numeric = isinstance(df.schema[g].dataType, NumericType)
+        value = F.col(g) if numeric else F.col(g).cast("string")
+        default = F.lit(0).cast(df.schema[g].dataType) if numeric else F.lit("")
         df = (df.withColumn(f"_sq_n_{g}", F.col(g).isNull())
-                .withColumn(f"_sq_v_{g}", F.coalesce(F.col(g), default)))
+                .withColumn(f"_sq_v_{g}", F.coalesce(value, default)))
         keys += [f"_sq_n_{g}", f"_sq_v_{g}"]
     return df, keys
 
@@ -48,7 +46,7 @@ def _chunked(df: DataFrame, group: list[str], ts: str, chunk_seconds: int):
     # The per-chunk summaries read only the columns they need and are
     # combined map-side, so their shuffle is small; the windows shuffle the
     # rows once by (group, chunk).
-    df, keys = _keys(df, group)
+    df, keys = null_free_keys(df, group)
     bucket = F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds)
     df = df.withColumn(_CHUNK, F.coalesce(bucket, F.lit(_NULL_CHUNK)))
     return df, keys

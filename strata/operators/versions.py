@@ -12,7 +12,12 @@ version, and a failed write leaves the previous version current; the next
 attempt writes to a folder of its own.  Each
 version is a full copy, so a commit costs the size of the table, and there
 is one writer at a time.  Versions start at 0 and commit times never go
-backwards.
+backwards.  A commit with ``restart`` begins a new history at version 0; the
+row it appends makes the switch, so readers see the old table until then.
+
+``publish`` gives the table a catalog name: a view of the latest version that
+also remembers the folder, so ``SnapshotTable.named`` finds every version by
+the table's name.
 """
 
 from __future__ import annotations
@@ -25,14 +30,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from strata.operators import catalog
+from strata.session import unique_name
+
 HISTORY_SCHEMA = StructType([
     StructField("version", LongType(), False),
     StructField("committed_at", TimestampType(), False),
     StructField("operation", StringType(), False),
     StructField("num_rows", LongType(), False),
     StructField("path", StringType(), False),
+    StructField("generation", LongType()),
+    StructField("mark", TimestampType()),
 ])
 
+_ROOT_PROPERTY = "snapshot_root"
+
 _BARE_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
@@ -63,9 +75,28 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.history_path = f"{self.root}/_history"
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> SnapshotTable:
+        """The table published under the catalog name ``name``."""
+        root = catalog.properties(spark, name).get(_ROOT_PROPERTY)
+        if root is None:
+            raise ValueError(f"{name} is not a versioned table")
+        return cls(spark, root)
+
+    def publish(self, name: str) -> None:
+        """Point ``name`` at the latest version, columns included, in one
+        catalog operation.  A plain table found under that name is renamed
+        away first, its data untouched."""
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"ALTER TABLE {catalog.quote(name)} "
+                           f"RENAME TO {catalog.quote(unique_name(name + '_before'))}")
+        catalog.create_view(self.spark, name, f"SELECT * FROM parquet.`{self._history_rows()[-1]['path']}`",
+                            replace=True, properties={_ROOT_PROPERTY: self.root})
+
     def _history_rows(self) -> list:
         try:
-            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+            with catalog.muted_error_log():
+                hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         except Exception as err:
             # No commit yet: the history folder does not exist.
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -74,22 +105,34 @@ class SnapshotTable:
         # Times travel as epoch microseconds, so no time zone setting of the
         # session or of this process can shift them.
         rows = hist.select("version", F.unix_micros("committed_at").alias("micros"),
-                           "operation", "num_rows", "path").collect()
-        return sorted(({"version": r["version"], "committed_at": from_micros(r["micros"]),
-                        "operation": r["operation"], "num_rows": r["num_rows"], "path": r["path"]}
-                       for r in rows), key=lambda r: r["version"])
+                           "operation", "num_rows", "path",
+                           F.coalesce("generation", F.lit(0)).alias("generation"),
+                           F.unix_micros("mark").alias("mark")).collect()
+        current = max((r["generation"] for r in rows), default=0)
+        return sorted(({**r.asDict(), "committed_at": from_micros(r["micros"]),
+                        "mark": None if r["mark"] is None else from_micros(r["mark"])}
+                       for r in rows if r["generation"] == current), key=lambda r: r["version"])
 
     def exists(self) -> bool:
         return bool(self._history_rows())
 
-    def commit(self, df: DataFrame, operation: str, committed_at=None) -> int:
+    def commit(self, df: DataFrame, operation: str, committed_at=None, restart: bool = False,
+               mark=None) -> int:
         """Write ``df`` as the next version and record it; returns the
-        version number."""
+        version number.  The default time is now, or the last version's if
+        that is later.  ``restart`` starts over at version 0.  ``mark``, if
+        given, is kept with the version (see ``last_mark``)."""
         rows = self._history_rows()
+        generation = rows[-1]["generation"] + restart if rows else 0
+        if restart:
+            rows = []
         version = rows[-1]["version"] + 1 if rows else 0
+        last = rows[-1]["committed_at"] if rows else None
         when = as_utc(committed_at) if committed_at is not None else dt.datetime.now(dt.timezone.utc)
-        if rows and when < as_utc(rows[-1]["committed_at"]):
-            raise ValueError(f"commit time {when} is before version {rows[-1]['version']}")
+        if last and when < last:
+            if committed_at is not None:
+                raise ValueError(f"commit time {when} is before version {rows[-1]['version']}")
+            when = last
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         # The row count is gathered while the snapshot is written, not by a
         # second pass over it.
@@ -97,14 +140,30 @@ class SnapshotTable:
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         num_rows = int(seen.get["rows"])
         entry = self.spark.createDataFrame(
-            [(version, when, operation, num_rows, path)], HISTORY_SCHEMA)
+            [(version, when, operation, num_rows, path, generation, None if mark is None else as_utc(mark))],
+            HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         return version
 
     def history(self) -> DataFrame:
         """One row per version: version, committed_at, operation, num_rows."""
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        return hist.select("version", "committed_at", "operation", "num_rows")
+        generation = F.coalesce("generation", F.lit(0))
+        return (hist.filter(generation == self._history_rows()[-1]["generation"])
+                .select("version", "committed_at", "operation", "num_rows"))
+
+    def last_operation(self) -> str | None:
+        rows = self._history_rows()
+        return rows[-1]["operation"] if rows else None
+
+    def last_mark(self) -> dt.datetime | None:
+        """The greatest mark stored with any version."""
+        return max((r["mark"] for r in self._history_rows() if r["mark"]), default=None)
+
+    def restore(self, version: int, committed_at=None) -> int:
+        """Make the rows of ``version`` current again, as a new version; an
+        unknown version raises and changes nothing."""
+        return self.commit(self.read_version(version), "restore", committed_at)
 
     def _read(self, row) -> DataFrame:
         return self.spark.read.parquet(row["path"])

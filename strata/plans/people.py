@@ -103,9 +103,9 @@ def people_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim text and turn blanks into NULL (middle names into ''), upper-case
     gender keeping only F and M, and read salaries written with thousands
     commas."""
-    rows = csv_text.text_lines(people_lines(spark, data_dir), include_header=False)
-    f = csv_text.field_values(F.col("_text"))
-    v = {n: trim_to_null(F.get(f, i)) for i, n in enumerate(csv_text.PEOPLE_COLUMNS)}
+    rows = (csv_text.text_lines(people_lines(spark, data_dir), include_header=False)
+            .select(csv_text.field_values(F.col("_text")).alias("_f")))
+    v = {n: trim_to_null(F.get("_f", i)) for i, n in enumerate(csv_text.PEOPLE_COLUMNS)}
     gender = F.upper(v["gender"])
     salary_text = v["salary"]
     salary = (F.when(salary_text.rlike(r"^-?[0-9]+$"), salary_text.try_cast("int"))
@@ -286,8 +286,9 @@ def people_conform_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_source(batch_with_time: DataFrame) -> DataFrame:
-    """Latest change per id; NULL ids pass through to be inserted."""
-    latest = changes.latest_per_key(batch_with_time, "id", "updated_at")
+    """Latest change per id (of several at that time, the first in column
+    order); NULL ids pass through to be inserted."""
+    latest = changes.first_latest_per_key(batch_with_time, "id", "updated_at")
     return latest.drop("updated_at")
 
 
@@ -332,7 +333,7 @@ def _commit_time(i: int):
 
 def _new_table(spark: SparkSession, data_dir: str, root: str | None) -> SnapshotTable:
     table = SnapshotTable(spark, root or work_dir(spark, "people_table"))
-    table.commit(people_rows(spark, data_dir), "load", _commit_time(0))
+    table.commit(people_rows(spark, data_dir), "load", _commit_time(0), restart=True)
     return table
 
 
@@ -349,34 +350,30 @@ def people_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -
     return table.latest()
 
 
-def incremental_merge(spark: SparkSession, table: SnapshotTable, batch_with_time: DataFrame,
-                      mark_path: str, default_mark=DEFAULT_MARK, committed_at=None) -> DataFrame:
-    """Merge only changes newer than the stored high-water mark, then store
-    the greatest ``updated_at`` merged as the new mark.  With nothing new,
-    neither the table nor the mark changes."""
-    try:
-        mark = from_micros(spark.read.parquet(mark_path).select(F.unix_micros("mark")).first()[0])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        mark = default_mark
+def incremental_merge(table: SnapshotTable, batch_with_time: DataFrame, mark,
+                      committed_at=None) -> DataFrame:
+    """Merge only changes newer than ``mark``; the greatest ``updated_at``
+    merged is stored with the new version as the next mark.  With nothing
+    new, neither the table nor the mark changes."""
     fresh = batch_with_time.filter(F.col("updated_at") > F.lit(as_utc(mark)))
     newest = fresh.agg(F.unix_micros(F.max("updated_at"))).first()[0]
-    if newest is None:
-        return table.latest()
-    table.commit(merge_updates(table.latest(), fresh), "merge", committed_at)
-    spark.createDataFrame([(from_micros(newest),)], "mark timestamp") \
-        .write.mode("overwrite").parquet(mark_path)
+    if newest is not None:
+        table.commit(merge_updates(table.latest(), fresh), "merge", committed_at, mark=from_micros(newest))
     return table.latest()
 
 
 def people_incremental_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                              mark=DEFAULT_MARK) -> DataFrame:
-    """Version 1: only changes after the high-water mark merged into the
-    loaded table."""
-    table = _new_table(spark, data_dir, root)
-    return incremental_merge(spark, table, conformed_updates(spark, data_dir, keep_time=True),
-                             f"{table.root}/_mark", mark, _commit_time(1))
+                              mark=None) -> DataFrame:
+    """Only changes after the high-water mark merged into the people table.
+    A table already stored under ``root`` is carried on from its own mark;
+    otherwise the export is loaded first.  ``mark`` overrides the stored one."""
+    table = SnapshotTable(spark, root or work_dir(spark, "people_table"))
+    first_run = not table.exists()
+    if first_run:
+        table.commit(people_rows(spark, data_dir), "load", _commit_time(0))
+    return incremental_merge(table, conformed_updates(spark, data_dir, keep_time=True),
+                             mark or table.last_mark() or DEFAULT_MARK,
+                             _commit_time(1) if first_run else None)
 
 
 def people_gender_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -420,7 +417,7 @@ def build_history(spark: SparkSession, data_dir: str, root: str | None = None,
     append -- each step applied to the version before it and stored."""
     times = commit_times or [_commit_time(i) for i in range(6)]
     table = SnapshotTable(spark, root or work_dir(spark, "people_table"))
-    table.commit(people_rows(spark, data_dir), "load", times[0])
+    table.commit(people_rows(spark, data_dir), "load", times[0], restart=True)
     table.commit(merge_updates(table.latest(), conformed_updates(spark, data_dir, keep_time=True)),
                  "merge", times[1])
     table.commit(gender_update(table.latest()), "update", times[2])
@@ -577,19 +574,20 @@ SELECT {_integer('g[1]', 'BIGINT')} AS id, g[2] AS firstname, coalesce(g[3], '')
             THEN TRY_CAST(replace(g[8], ',', '') AS INTEGER) END AS salary
 FROM trimmed"""
 
-_CONFORMED = """
+CONFORMED_CTE = """
 conformed AS (
   SELECT id, firstName AS firstname, middleName AS middlename, lastName AS lastname, gender,
          CAST(birthDate AS TIMESTAMP) AS birthdate, ssn, salary, updated_at
   FROM person_update)"""
 
-PEOPLE_CONFORM_UPDATES_SQL = f"""WITH {_CONFORMED}
+PEOPLE_CONFORM_UPDATES_SQL = f"""WITH {CONFORMED_CTE}
 SELECT {_PEOPLE_COLS} FROM conformed"""
 
-_SOURCE = f"""{_CONFORMED},
+_SOURCE = f"""{CONFORMED_CTE},
 src AS (
   SELECT {_PEOPLE_COLS} FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, firstname, middlename, lastname,
+                                 gender, birthdate, ssn, salary) AS rn
     FROM (SELECT DISTINCT * FROM conformed WHERE id IS NOT NULL))
   WHERE rn = 1
   UNION ALL SELECT {_PEOPLE_COLS} FROM conformed WHERE id IS NULL)"""
@@ -639,20 +637,20 @@ _NEW_PERSON = ("SELECT CAST(880001 AS BIGINT), 'Mara', 'J', 'Quill', 'M', TIMEST
 
 PEOPLE_APPEND_ROW_SQL = f"WITH {PEOPLE_ROWS_CTE} SELECT * FROM people UNION ALL {_NEW_PERSON}"
 
-_VERSIONS = f"""{PEOPLE_ROWS_CTE}, {_SOURCE},
+VERSIONS_CTE = f"""{PEOPLE_ROWS_CTE}, {_SOURCE},
 v1 AS ({_merge('people', 'src')}),
 v2 AS (SELECT {_GENDER} FROM v1),
 v3 AS (SELECT * FROM v2 WHERE {_KEEP_BORN}),
 v4 AS ({_salary_update('v3')}),
 v5 AS (SELECT * FROM v4 UNION ALL {_NEW_PERSON})"""
 
-PEOPLE_TABLE_CHANGES_SQL = f"WITH {_VERSIONS} SELECT * FROM v5"
+PEOPLE_TABLE_CHANGES_SQL = f"WITH {VERSIONS_CTE} SELECT * FROM v5"
 
-PEOPLE_READ_VERSION_SQL = f"WITH {_VERSIONS} SELECT * FROM v1"
+PEOPLE_READ_VERSION_SQL = f"WITH {VERSIONS_CTE} SELECT * FROM v1"
 
 PEOPLE_READ_AS_OF_SQL = PEOPLE_READ_VERSION_SQL
 
-PEOPLE_HISTORY_SQL = f"""WITH {_VERSIONS}
+PEOPLE_HISTORY_SQL = f"""WITH {VERSIONS_CTE}
 SELECT CAST(v AS BIGINT) AS version, TIMESTAMP '2026-12-20 12:00:00' + v * INTERVAL 1 DAY AS committed_at,
        op AS operation, n AS num_rows
 FROM (SELECT 0 AS v, 'load' AS op, (SELECT count(*) FROM people) AS n

@@ -185,14 +185,12 @@ def shopper_purchases_right_join(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_months_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user row counts of the two months side by side; a month without
-    rows is NULL.  Each side is aggregated first, so the full outer join
-    meets one row per user and side."""
-    df = events(spark, data_dir)
-    first = (df.filter(in_month(*FIRST_MONTH)).groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("oct_events")))
-    second = (df.filter(in_month(*SECOND_MONTH)).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("nov_events")))
-    return first.join(second, "user_id", "full").select("user_id", "oct_events", "nov_events")
+    rows is NULL, a user without rows in either is left out."""
+    def rows_in(month):
+        return F.nullif(F.count(F.when(in_month(*month), 1)), F.lit(0).cast("bigint"))
+    df = events(spark, data_dir).filter(in_month(*FIRST_MONTH) | in_month(*SECOND_MONTH))
+    return df.groupBy("user_id").agg(rows_in(FIRST_MONTH).alias("oct_events"),
+                                     rows_in(SECOND_MONTH).alias("nov_events"))
 
 
 # -------------------------------------------------- scalar expressions
@@ -372,10 +370,11 @@ def shop_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     left out), and purchasing sessions per viewing session."""
     df = events(spark, data_dir).filter(F.col("user_session").isNotNull())
     kind = normalized_event_type("event_type")
-    per_day = df.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count_distinct(F.when(kind == "view", F.col("user_session"))).alias("view_sessions"),
-        F.count_distinct(F.when(kind == "cart", F.col("user_session"))).alias("cart_sessions"),
-        F.count_distinct(F.when(kind == "purchase", F.col("user_session"))).alias("purchase_sessions"))
+    kinds = ("view", "cart", "purchase")
+    # One row per day and session first, so each session counts once.
+    sessions = df.groupBy(utc_date("event_time").alias("event_date"), "user_session").agg(
+        *[F.max(F.when(kind == k, 1)).alias(k) for k in kinds])
+    per_day = sessions.groupBy("event_date").agg(*[F.count(k).alias(f"{k}_sessions") for k in kinds])
     return per_day.withColumn(
         "purchase_rate",
         F.when(F.col("view_sessions") > 0, F.col("purchase_sessions") / F.col("view_sessions")))

@@ -26,19 +26,28 @@ from strata.functions.columns import utc_date
 from strata.operators.versions import SnapshotTable
 
 
+# How delivered CSV files are read: a header line, doubled quotes inside
+# quoted text, spaces kept, and a value of the wrong type stops the load.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+               "recursiveFileLookup": "true"}
+
+
 def _stream(spark: SparkSession, landing: str, schema: StructType,
-            max_files_per_trigger: int | None) -> DataFrame:
+            max_files_per_trigger: int | None, file_format: str = "parquet") -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing)
+    if file_format == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.format(file_format).load(landing)
 
 
 def ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, schema: StructType,
-           max_files_per_trigger: int | None = None) -> None:
+           max_files_per_trigger: int | None = None, file_format: str = "parquet") -> None:
     """Load every file in ``landing`` not loaded yet into ``bronze``; runs
-    until the files present at start are done."""
-    rows = _stream(spark, landing, schema, max_files_per_trigger)
+    until the files present at start are done.  ``file_format`` is
+    ``parquet`` or ``csv`` (with a header)."""
+    rows = _stream(spark, landing, schema, max_files_per_trigger, file_format)
     stamped = rows.select(*[F.col(f.name) for f in schema.fields],
                           F.current_timestamp().alias("ingestion_ts"))
     query = (stamped.writeStream.format("parquet")
@@ -66,9 +75,8 @@ def run_daily_counts(spark: SparkSession, landing: str, store: str, checkpoint:
     table = SnapshotTable(spark, store)
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        done = [r["operation"] for r in table.history().collect()] if table.exists() else []
-        seen = [int(op[len(_BATCH):]) for op in done if op.startswith(_BATCH)]
-        if seen and max(seen) >= epoch:
+        last = table.last_operation()
+        if last and int(last.removeprefix(_BATCH)) >= epoch:
             return
         table.commit(batch, f"{_BATCH}{epoch}")
 

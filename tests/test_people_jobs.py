@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from strata.operators.versions import SnapshotTable
+from strata.operators.versions import SnapshotTable, from_micros
 from strata.plans import people
 
 from .conftest import data_root
@@ -28,16 +28,14 @@ def test_incremental_merge_after_earlier_merge_equals_one_merge(spark, scratch):
     table.commit(load, "load", "2026-12-20T12:00:00Z")
     table.commit(people.merge_updates(table.latest(), batch.filter(F.col("updated_at") <= F.lit(MARK))),
                  "merge", "2026-12-21T12:00:00Z")
-    mark_path = f"{scratch}/mark"
-    after = people.incremental_merge(spark, table, batch, mark_path, MARK, "2026-12-22T12:00:00Z")
+    after = people.incremental_merge(table, batch, MARK, "2026-12-22T12:00:00Z")
     assert _bag(after) == _bag(whole)
 
-    stored = spark.read.parquet(mark_path).select(F.unix_micros("mark")).first()[0]
     newest = batch.agg(F.unix_micros(F.max("updated_at"))).first()[0]
-    assert stored == newest
+    assert table.last_mark() == from_micros(newest)
     # Nothing newer than the stored mark: no new version, same rows.
     version = table.latest_version()
-    again = people.incremental_merge(spark, table, batch, mark_path, MARK, "2026-12-23T12:00:00Z")
+    again = people.incremental_merge(table, batch, table.last_mark(), "2026-12-23T12:00:00Z")
     assert table.latest_version() == version
     assert _bag(again) == _bag(whole)
 

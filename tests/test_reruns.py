@@ -1,11 +1,15 @@
 """Jobs run again on the same names and folders, and very long fields."""
 
+import glob
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import catalog, ranking
 from strata.operators.versions import SnapshotTable
-from strata.plans import people
+from strata.plans import people, people_versions, shop_events, shop_marts
 from strata.session import unique_name
 from strata.sources import csv_text
 
@@ -28,3 +32,85 @@ def test_second_refresh_returns_the_new_people(spark, scratch):
     first, second = (people.people_layers_refresh(spark, os.path.join(root, d), root=f"{scratch}/p", prefix=name)
                      .agg(F.sum("num_people")).first()[0] for d in ("sf0.001", "sf0.01"))
     assert second > first
+
+
+def _load(root, folder):
+    return os.path.join(os.environ["TEST_DATA_DIR"], folder), f"{root}/people"
+
+
+def test_second_load_replaces_the_table(spark, scratch):
+    small, root = _load(scratch, "sf0.001")
+    large, _ = _load(scratch, "odd")
+    people.people_table_load(spark, large, root)
+    assert people.people_table_load(spark, small, root).count() == people.people_rows(spark, small).count()
+    assert people.people_gender_update(spark, small, root).filter("gender = 'F'").isEmpty()
+    assert [r.version for r in SnapshotTable(spark, root).history().orderBy("version").collect()] == [0, 1]
+
+
+def test_incremental_merge_carries_on_from_its_mark(spark, scratch):
+    data, root = _load(scratch, "sf0.001")
+    first = people.people_incremental_upsert(spark, data, root).count()
+    assert people.people_incremental_upsert(spark, data, root).count() == first
+    assert SnapshotTable(spark, root).latest_version() == 1
+
+
+def test_replace_takes_over_a_name_and_keeps_old_versions(spark, scratch):
+    data, root = _load(scratch, "sf0.001")
+    name = f"{unique_name('registry')}.people"
+    catalog.ensure_namespace(spark, name.split(".")[0], f"{scratch}/db")
+    spark.sql(f"CREATE TABLE {name} (other INT) USING parquet LOCATION '{scratch}/other'")
+    first = people_versions.people_table_replace(spark, data, root, name)
+    assert first.columns[-1] == "fullName" and len(first.columns) == 9
+    rows = first.count()
+    assert people_versions.people_table_replace(spark, data, root, name).count() == rows
+    table = SnapshotTable.named(spark, name)
+    assert table.latest_version() == 3 and len(table.read_version(0).columns) == 8
+
+
+def test_restore_is_a_new_version_and_unknown_ones_change_nothing(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.commit(spark.range(3), "load", "2026-01-01")
+    table.commit(spark.range(5), "append", "2026-01-02")
+    with pytest.raises(ValueError):
+        table.restore(7)
+    assert table.restore(0, "2026-01-03") == 2
+    assert table.latest().count() == 3 and table.read_version(1).count() == 5
+    assert table.last_operation() == "restore"
+
+
+def test_diff_of_versions_by_hand(spark, scratch):
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "n")], "id bigint, v string")
+    new = spark.createDataFrame([(1, "a"), (2, "b"), (3, "d"), (4, None), (None, "m")], "id bigint, v string")
+    got = people_versions.version_diff(old, new, "id", f"{scratch}/diff").collect()
+    assert Counter(map(tuple, got)) == Counter([
+        ("removed", 2, "b"), ("changed_from", 3, "c"), ("changed_to", 3, "d"),
+        ("added", 4, None), ("removed", None, "n"), ("added", None, "m")])
+
+
+def test_summary_keeps_files_of_earlier_runs(spark, scratch):
+    lines = spark.createDataFrame([("a.csv", 1, "h"), ("a.csv", 2, "1,b"), ("b.csv", 1, "h")],
+                                  "file_name string, line_no bigint, line string")
+    for part in ("a.csv", "b.csv", "a.csv"):
+        lines.filter(F.col("file_name") == part).write.mode("overwrite").parquet(f"{scratch}/{part}/people_line.parquet")
+        stored = people_versions.people_csv_quarantine_summary(spark, f"{scratch}/{part}", f"{scratch}/q")
+    assert sorted(map(tuple, stored.collect())) == [("a.csv", 1, 0, 1, 0), ("b.csv", 0, 0, 0, 0)]
+
+
+def test_merging_a_month_twice_adds_nothing_and_leaves_files(spark, scratch):
+    data, _ = _load(scratch, "sf0.001")
+    rows = shop_events.events(spark, data)
+    shop_marts.store_by_day(shop_events.delivered_in(rows, 2026, 10), f"{scratch}/days")
+    files = set(glob.glob(f"{scratch}/days/*/*.parquet"))
+    source = shop_events.delivered_in(rows, 2026, 11)
+    assert shop_marts.merge_by_day(spark, f"{scratch}/days", source, f"{scratch}/r1").filter("touched").count() > 0
+    merged = set(glob.glob(f"{scratch}/days/*/*.parquet"))
+    assert files < merged
+    assert shop_marts.merge_by_day(spark, f"{scratch}/days", source, f"{scratch}/r2").filter("touched").isEmpty()
+    assert set(glob.glob(f"{scratch}/days/*/*.parquet")) == merged
+
+
+def test_ranks_keep_rows_of_no_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
+    assert sorted(r["rank"] for r in ranking.with_rank(df, ["g"], "v").collect()) == [1, 1, 2]
+    numbered = ranking.with_row_number(df, ["g"], "v", [F.col("v")])
+    assert sorted(r["row_number"] for r in numbered.collect()) == [1, 1, 2]

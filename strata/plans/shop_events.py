@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import udfs
@@ -124,6 +124,19 @@ def top_products_per_month(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 # ------------------------------------------------------------- joins
 
+def earliest_rows(df: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` rows in full column order.
+
+    Counts per instant show when the cap is reached, and only rows up to then
+    are sorted: however many tasks read the table, few rows leave them."""
+    counts = df.groupBy("event_time").count().orderBy("event_time").limit(cap)
+    before = F.sum("count").over(Window.orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1))
+    last = (counts.withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") < cap)
+            .agg(F.unix_micros(F.max("event_time"))).first()[0])
+    within = df if last is None else df.filter(F.col("event_time") <= F.timestamp_micros(F.lit(last)))
+    return within.orderBy(*_asc_nulls_first(EVENT_COLUMNS)).limit(cap)
+
+
 def month_product_join(spark: SparkSession, data_dir: str, cap: int = MONTH_JOIN_CAP) -> DataFrame:
     """The first ``cap`` rows (in full column order) of each month joined on
     product_id: a many-to-many join whose size is the sum over products of
@@ -133,9 +146,8 @@ def month_product_join(spark: SparkSession, data_dir: str, cap: int = MONTH_JOIN
     first is spread round-robin so the pairs are produced by many tasks.
     """
     df = events(spark, data_dir)
-    order = _asc_nulls_first(EVENT_COLUMNS)
-    first = df.filter(in_month(*FIRST_MONTH)).orderBy(*order).limit(cap)
-    second = df.filter(in_month(*SECOND_MONTH)).orderBy(*order).limit(cap)
+    first = earliest_rows(df.filter(in_month(*FIRST_MONTH)), cap)
+    second = earliest_rows(df.filter(in_month(*SECOND_MONTH)), cap)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return suffixed_join(first.repartition(parts), F.broadcast(second), ["product_id"], "inner",
                          "_oct", "_nov")
@@ -399,7 +411,7 @@ def revenue_by_area(events_df: DataFrame, shopper: DataFrame, state_area: DataFr
 
     Purchases are summed per (user, month) before meeting the shopper table,
     so a hot shopper is a few rows by the time of the join; the state table
-    is a fixed reference list and is broadcast.
+    is a reference list, which Spark broadcasts while it is small.
     """
     per_user = (purchases(events_df).filter(F.col("price").isNotNull())
                 .groupBy("user_id", utc_month_start("event_time").alias("revenue_month"))
@@ -407,7 +419,7 @@ def revenue_by_area(events_df: DataFrame, shopper: DataFrame, state_area: DataFr
                      F.count(F.lit(1)).alias("purchases")))
     located = shopper.select(F.col("customer_id").alias("user_id"),
                              F.upper(F.trim("state")).alias("state_code"))
-    areas = F.broadcast(state_area.select("state_code", "area"))
+    areas = state_area.select("state_code", "area")
     return (per_user.join(located, "user_id").join(areas, "state_code")
             .groupBy("area", "revenue_month")
             .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

@@ -12,8 +12,9 @@
 Readers reach a layout through a stored view named for the table.  A
 rewrite writes new files to a new folder, registers them as a new table and
 then repoints the view in one catalog operation, so readers see the old
-files or the new ones, never a mix.  Views also keep the source column order
-(a partitioned table stores its partition column last).
+files or the new ones, never a mix.  A layout's partition column is
+``state_key``, '=' and the state, as a partition folder can't tell an empty
+text from NULL; the view gives the state back, in the source column order.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ def shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shopper")
 
 
-def _cols() -> str:
-    return ", ".join(SHOPPER_COLUMNS)
+def _view_of(physical: str) -> str:
+    columns = ", ".join("substring(state_key, 2) AS state" if c == "state" else c for c in SHOPPER_COLUMNS)
+    return f"SELECT {columns} FROM {catalog.quote(physical)}"
 
 
 def register_source(spark: SparkSession, data_dir: str, namespace: str,
@@ -57,15 +59,16 @@ def register_source(spark: SparkSession, data_dir: str, namespace: str,
 
 def create_state_layout(spark: SparkSession, source_table: str, name: str, root: str) -> bool:
     """If ``name`` does not exist: copy ``source_table`` into a table
-    partitioned by the raw state value (NULL gets a partition of its own)
+    partitioned by the raw state value (NULL and '' each get their own)
     and expose it as the view ``name``.  Returns whether it was created."""
     if spark.catalog.tableExists(name):
         return False
     physical = f"{name}_g0"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(physical)} USING parquet "
-              f"PARTITIONED BY (state) LOCATION '{root}/g0' "
-              f"AS SELECT {_cols()} FROM {catalog.quote(source_table)}")
-    catalog.create_view(spark, name, f"SELECT {_cols()} FROM {catalog.quote(physical)}")
+              f"PARTITIONED BY (state_key) LOCATION '{root}/g0' "
+              f"AS SELECT customer_id, full_name, email, city, signup_ts, concat('=', state) AS state_key "
+              f"FROM {catalog.quote(source_table)}")
+    catalog.create_view(spark, name, _view_of(physical))
     return True
 
 
@@ -74,17 +77,17 @@ def _rewrite(spark: SparkSession, name: str, root: str, label: str, write) -> st
     a new folder, register it, and repoint the view."""
     physical = f"{name}_{unique_name(label)}"
     path = f"{root}/{physical.split('.')[-1]}"
-    write(spark.table(name), path)
+    write(spark.table(name).withColumn("state_key", F.concat(F.lit("="), "state")).drop("state"), path)
     spark.sql(f"CREATE TABLE {catalog.quote(physical)} ({_ddl()}) USING parquet "
-              f"PARTITIONED BY (state) LOCATION '{path}'")
+              f"PARTITIONED BY (state_key) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {catalog.quote(physical)} RECOVER PARTITIONS")
-    catalog.switch_view(spark, name, f"SELECT {_cols()} FROM {catalog.quote(physical)}")
+    catalog.switch_view(spark, name, _view_of(physical))
     return physical
 
 
 def _ddl() -> str:
     return ("customer_id BIGINT, full_name STRING, email STRING, city STRING, "
-            "signup_ts TIMESTAMP, state STRING")
+            "signup_ts TIMESTAMP, state_key STRING")
 
 
 def cluster_by_id(spark: SparkSession, name: str, root: str, num_partitions: int | None = None) -> str:
@@ -92,14 +95,14 @@ def cluster_by_id(spark: SparkSession, name: str, root: str, num_partitions: int
     key ranges not overlapping within a state."""
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return _rewrite(spark, name, root, "zorder",
-                    lambda df, path: write_clustered(df, path, ["state"], ["customer_id"], parts))
+                    lambda df, path: write_clustered(df, path, ["state_key"], ["customer_id"], parts))
 
 
 def compact(spark: SparkSession, name: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite layout ``name`` into fewer files of about ``target_bytes``
     per state partition."""
     return _rewrite(spark, name, root, "compact",
-                    lambda df, path: write_compacted(df, path, ["state"], target_bytes))
+                    lambda df, path: write_compacted(df, path, ["state_key"], target_bytes))
 
 
 def _layout(spark: SparkSession, data_dir: str, namespace: str | None, root: str | None):
@@ -145,10 +148,13 @@ def most_active_user(spark: SparkSession, data_dir: str) -> int:
 def shopper_point_lookup(spark: SparkSession, data_dir: str, customer_id: int | None = None,
                          namespace: str | None = None, root: str | None = None) -> DataFrame:
     """Rows of one customer_id (default: the most active user), counted on
-    the source and on the clustered layout; the job stops if they differ."""
+    the source and on the clustered layout; the job stops if they differ.
+    A layout that ``namespace`` already holds is read as it is."""
     cid = customer_id if customer_id is not None else most_active_user(spark, data_dir)
+    stored = namespace is not None and spark.catalog.tableExists(f"{namespace}.shopper_by_state")
     source, name, root = _layout(spark, data_dir, namespace, root)
-    cluster_by_id(spark, name, root)
+    if not stored:
+        cluster_by_id(spark, name, root)
     probe = F.col("customer_id") == F.lit(cid)
     hits = (spark.table(source).filter(probe).select(F.lit("source").alias("_from"))
             .unionByName(spark.table(name).filter(probe).select(F.lit("layout").alias("_from"))))

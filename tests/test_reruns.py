@@ -114,3 +114,12 @@ def test_ranks_keep_rows_of_no_group(spark):
     assert sorted(r["rank"] for r in ranking.with_rank(df, ["g"], "v").collect()) == [1, 1, 2]
     numbered = ranking.with_row_number(df, ["g"], "v", [F.col("v")])
     assert sorted(r["row_number"] for r in numbered.collect()) == [1, 1, 2]
+
+
+@pytest.mark.parametrize("cap", [1, 7, 500, 10**6])
+def test_earliest_rows_equal_a_plain_sort_and_limit(spark, cap):
+    rows = shop_events.events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    rows = rows.unionByName(rows.orderBy("event_time").limit(5))
+    plain = rows.orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns]).limit(cap)
+    found = shop_events.earliest_rows(rows, cap)
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()

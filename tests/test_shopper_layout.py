@@ -25,7 +25,8 @@ def test_state_filter_prunes_partitions_and_id_filter_is_pushed(spark, scratch):
     source, name, root = shoppers._layout(spark, d, "layout_t", f"{scratch}/shop")
     shoppers.cluster_by_id(spark, name, root, num_partitions=4)
     plan = _plan(spark.table(name).filter(F.col("state") == "QA").filter(F.col("customer_id") == 5))
-    assert "PartitionFilters: [isnotnull(state" in plan and "(state" in plan and "= QA)" in plan
+    partition_filters = next(line for line in plan.splitlines() if "PartitionFilters: " in line)
+    assert "state_key" in partition_filters and "= QA)" in partition_filters
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,5)]" in plan
 
 
@@ -47,6 +48,26 @@ def test_compacted_small_partitions_are_one_file(spark, scratch):
     physical = shoppers.compact(spark, name, root)
     folder = f"{root}/{physical.split('.')[-1]}"
     per_state = {}
-    for path in glob.glob(f"{folder}/state=*/*.parquet"):
+    for path in glob.glob(f"{folder}/state_key=*/*.parquet"):
         per_state.setdefault(os.path.dirname(path), []).append(pq.read_metadata(path).num_rows)
     assert per_state and all(len(files) == 1 for files in per_state.values())
+
+
+def test_empty_and_null_states_survive_every_layout(spark, scratch):
+    states = ["", None, "QA", " qa", "="]
+    rows = [(i, "n", "e", s, "c") for i, s in enumerate(states)]
+    (spark.createDataFrame(rows, "customer_id bigint, full_name string, email string, state string, city string")
+     .withColumn("signup_ts", F.timestamp_seconds(F.lit(0))).write.parquet(f"{scratch}/data/shopper.parquet"))
+    _, name, root = shoppers._layout(spark, f"{scratch}/data", "layout_w", f"{scratch}/shop")
+    for rewrite in (None, shoppers.cluster_by_id, shoppers.compact):
+        if rewrite:
+            rewrite(spark, name, root)
+        assert [r.state for r in spark.table(name).orderBy("customer_id").collect()] == states
+
+
+def test_second_lookup_writes_nothing(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    first = shoppers.shopper_point_lookup(spark, d, 5, "layout_x", f"{scratch}/shop").collect()
+    files = set(glob.glob(f"{scratch}/shop/**", recursive=True))
+    assert shoppers.shopper_point_lookup(spark, d, 5, "layout_x", f"{scratch}/shop").collect() == first
+    assert set(glob.glob(f"{scratch}/shop/**", recursive=True)) == files

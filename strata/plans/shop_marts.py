@@ -103,7 +103,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, root: str | None
 
 # ------------------------------------------------------------ daily sales
 
-def daily_sales(silver: DataFrame) -> DataFrame:
+def sales_per_day(silver: DataFrame) -> DataFrame:
     """Sales, distinct buyers and revenue per UTC day and category."""
     return sales_of(silver).groupBy(utc_date("event_time").alias("sale_date"), "category_code").agg(
         F.count(F.lit(1)).alias("sales"), F.count_distinct("user_id").alias("buyers"),
@@ -116,7 +116,7 @@ def refresh_sales(spark: SparkSession, bronze: str, root: str) -> DataFrame:
     run = f"{root}/{unique_name('refresh')}"
     delivered = spark.read.parquet(bronze).select(*shop_events.EVENT_COLUMNS)
     silver = _stored(distinct_with_min(delivered, shop_events.IDENTITY, "source_file"), f"{run}/silver")
-    return _stored(daily_sales(silver), f"{run}/daily_sales")
+    return _stored(sales_per_day(silver), f"{run}/daily_sales")
 
 
 # ----------------------------------------------------------- table by day

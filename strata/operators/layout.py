@@ -8,8 +8,10 @@ to it in one step (see ``catalog.switch_view``).
 from __future__ import annotations
 
 import contextlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def repartition_by_key(df: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
@@ -65,14 +67,25 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], cluster_b
        .parquet(path))
 
 
+def rows_per_file(df: DataFrame, target_bytes: int) -> int:
+    """How many rows make a file of ``target_bytes``, by the size of the files
+    that ``df`` is read from; 0, for no limit, if there are none."""
+    files, rows = [unquote(f) for f in df.inputFiles()], df.count()
+    if not files or not rows:
+        return 0
+    size = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    return max(1, int(target_bytes * rows / size))
+
+
 def write_compacted(df: DataFrame, path: str, partition_by: list[str],
                     target_bytes: int = 128 * 1024 * 1024) -> None:
-    """Rewrite ``df`` into few files of about ``target_bytes`` per partition
-    value.
+    """Rewrite ``df``, read from files, into few files of about
+    ``target_bytes`` per partition value.
 
     A rebalance on the partition columns sends each partition value to one
-    task; adaptive execution merges small ones and splits large ones into
-    pieces of about the target size, so every piece becomes one file.
+    task; adaptive execution merges small ones and splits large ones.  It splits
+    only where map tasks end, so a task also starts a new file after as many
+    rows as make the target size.
     """
     settings = {
         "spark.sql.adaptive.enabled": "true",
@@ -81,5 +94,6 @@ def write_compacted(df: DataFrame, path: str, partition_by: list[str],
     with session_conf(df.sparkSession, settings):
         (df.hint("rebalance", *partition_by)
            .write.mode("errorifexists")
+           .option("maxRecordsPerFile", rows_per_file(df, target_bytes))
            .partitionBy(*partition_by)
            .parquet(path))

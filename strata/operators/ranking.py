@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequences import null_free_keys
+from strata.operators.sequences import HOT_ROWS, null_free_keys, with_running
 
 _NULL = "_rk_null"
 _VAL = "_rk_val"
 _N = "_rk_n"
-_CHUNK = "_rk_chunk"
 
 
 def _value_keys(df: DataFrame, value: str) -> DataFrame:
@@ -71,34 +70,20 @@ def rank_histogram(df: DataFrame, group: list[str], value: str, name: str = "ran
 
 def with_row_number(df: DataFrame, group: list[str], value: str, tie_break: list[Column],
                     name: str = "row_number", descending: bool = True,
-                    chunk: Column | None = None) -> DataFrame:
-    """Number rows 1..n within ``group`` by ``value`` (NULL last), ties broken
-    by ``tie_break``.
-
-    The number is the count of rows with a better value, plus the rows of
-    the same value in earlier chunks, plus the position inside the chunk.
-    ``chunk`` is a bucket that never decreases along ``tie_break`` (for
-    example the hour of a time column that leads it); rows sharing a group
-    and a value are then numbered by many tasks, one per chunk.  Without it
-    the chunk is the whole (group, value).
+                    chunk: Column | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Number rows 1..n within ``group`` by the numeric ``value`` (NULL last),
+    ties broken by ``tie_break``.
+
+    It is a running count, so a group of more than about ``hot_rows`` rows is
+    cut by its values and shared by many tasks.  ``chunk`` never decreases
+    along ``tie_break`` (for example the day of a time column that leads it)
+    and also cuts the rows that share one value.
     """
-    keyed, group = null_free_keys(df, group)
-    keyed = _value_keys(keyed, value).withColumn(_CHUNK, chunk if chunk is not None else F.lit(0))
-    keys = [*group, _NULL, _VAL]
-    counts = keyed.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias(_N))
-    per_value = counts.groupBy(*keys).agg(F.sum(_N).alias(_N))
-    order = [F.col(_NULL).asc(), F.col(_VAL).desc() if descending else F.col(_VAL).asc()]
-    by_value = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    better = per_value.select(*keys, F.coalesce(F.sum(_N).over(by_value), F.lit(0)).alias("_rk_better"))
-    by_chunk = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select(*keys, _CHUNK, F.coalesce(F.sum(_N).over(by_chunk), F.lit(0)).alias("_rk_early"))
-    base = earlier.join(better, keys).select(
-        *keys, _CHUNK, (F.col("_rk_better") + F.col("_rk_early")).alias("_rk_base"))
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*tie_break)
-    numbered = keyed.withColumn("_rk_pos", F.row_number().over(w))
-    return (numbered.join(base, [*keys, _CHUNK], "inner")
-            .withColumn(name, (F.col("_rk_base") + F.col("_rk_pos")).cast("int"))
-            .select(*df.columns, name))
+    v = F.col(value)
+    best_first = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    cut = F.struct(v.isNull(), -v if descending else v, chunk if chunk is not None else F.lit(0))
+    numbered = with_running(df, group, [best_first, *tie_break], cut, sums={name: F.lit(1)}, hot_rows=hot_rows)
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def top_n(df: DataFrame, group: list[str], order: list[Column], n: int,

@@ -2,18 +2,17 @@
 totals, previous/next row, and moving averages.
 
 A window partitioned by the group alone puts all of a group's rows in one
-task.  Here each group is cut into chunks by a monotone bucket of its time
-column (``floor(epoch seconds / chunk_seconds)``): the windows run per
-(group, chunk), so a group that holds a large share of the rows is spread
-over many tasks by time.  A small summary per (group, chunk) -- its totals,
-its first or last row, its last few values -- is combined over the earlier
-chunks of the same group with a window over the summaries (at most one row
-per chunk), and joined back on (group, chunk), the same keys the big side is
-already partitioned by.
-
-``order`` is a list of column names sorted ascending with NULLs first,
-starting with the time column; it should be a total order up to exact
-repeated rows.
+task.  That is fine for most groups, and it shuffles the table once.  Groups
+of more than about ``hot_rows`` rows are looked up first, on a sample, and cut
+into chunks that follow the order, so that many tasks share them.  What
+the earlier chunks of a hot group bring along (totals, the last row, the last
+few values) is summed up per chunk and joined back.  The sample only decides
+where groups are cut, never a result.
+
+``order`` is a list of column names, sorted ascending with NULLs first, or of
+sort expressions; it should be a total order up to exact repeated rows.
+``chunk`` is a value that never decreases along ``order``, such as the minute
+of its first column.
 """
 
 from __future__ import annotations
@@ -22,9 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from strata.session import checkpoint_root
+
 _CHUNK = "_sq_chunk"
-# Chunk of rows whose time is NULL; they sort first in the order.
-_NULL_CHUNK = -(2 ** 62)
+HOT_ROWS = 1_000_000
+SAMPLE_ROWS = 1_000_000
+# Rows of one group that a sample must hold for the group to count as hot, so
+# there are at most SAMPLE_ROWS / SEEN hot groups.
+SEEN = 20
 
 
 def null_free_keys(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
@@ -42,33 +46,51 @@ def null_free_keys(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str
     return df, keys
 
 
-def _chunked(df: DataFrame, group: list[str], ts: str, chunk_seconds: int):
-    # The per-chunk summaries read only the columns they need and are
-    # combined map-side, so their shuffle is small; the windows shuffle the
-    # rows once by (group, chunk).
+def minute(ts: str) -> Column:
+    """The minute of a time column, as a chunk for orders that it leads."""
+    return F.floor(F.unix_seconds(F.col(ts)) / 60)
+
+
+def hot_groups(df: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """The ``keys`` of groups with more than about ``hot_rows`` rows."""
+    checkpoint_root(df.sparkSession)
+    rows = df.select(*keys)
+    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
+    least = hot_rows if share == 1 else max(SEEN, hot_rows * share)
+    sampled = rows if share == 1 else rows.sample(share, seed=1)
+    # Saved, so that every use sees the same groups.
+    return (sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sq_rows"))
+            .filter(F.col("_sq_rows") > least).select(*keys).checkpoint())
+
+
+def _chunked(df: DataFrame, group: list[str], chunk: Column, hot_rows: int):
+    """``df`` with NULL-free group keys and a chunk, which is NULL for all rows
+    of an ordinary group; those never match a carried row."""
     df, keys = null_free_keys(df, group)
-    bucket = F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds)
-    df = df.withColumn(_CHUNK, F.coalesce(bucket, F.lit(_NULL_CHUNK)))
-    return df, keys
+    hot = hot_groups(df, keys, hot_rows)
+    if hot.isEmpty():
+        return df.withColumn(_CHUNK, F.when(F.lit(False), F.struct(chunk))), keys
+    marked = df.join(F.broadcast(hot.withColumn("_sq_hot", F.lit(True))), keys, "left")
+    return marked.withColumn(_CHUNK, F.when(F.col("_sq_hot"), F.struct(chunk))), keys
 
 
-def _order_cols(order: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
+def _order_cols(order: list[str | Column]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_sq_")])
 
 
-def with_running(df: DataFrame, group: list[str], order: list[str], ts: str,
+def with_running(df: DataFrame, group: list[str], order: list[str | Column], chunk: Column,
                  sums: dict | None = None, maxima: dict | None = None,
-                 chunk_seconds: int = 3600) -> DataFrame:
+                 hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add running totals (``sums``: name -> Column) and running maxima
     (``maxima``: name -> Column) over each group's rows in ``order``, from
     the first row up to the current one.  NULL values add nothing; a result
     is NULL while every value so far is NULL."""
     sums, maxima = sums or {}, maxima or {}
-    keyed, keys = _chunked(df, group, ts, chunk_seconds)
+    keyed, keys = _chunked(df, group, chunk, hot_rows)
     for name, expr in {**sums, **maxima}.items():
         keyed = keyed.withColumn(f"_sq_x_{name}", expr)
     part = [*keys, _CHUNK]
@@ -79,7 +101,7 @@ def with_running(df: DataFrame, group: list[str], order: list[str], ts: str,
         local = local.withColumn(f"_sq_l_{name}", F.sum(f"_sq_x_{name}").over(upto))
     for name in maxima:
         local = local.withColumn(f"_sq_l_{name}", F.max(f"_sq_x_{name}").over(upto))
-    summary = keyed.groupBy(*part).agg(
+    summary = keyed.filter(F.col(_CHUNK).isNotNull()).groupBy(*part).agg(
         *[F.sum(f"_sq_x_{n}").alias(f"_sq_c_{n}") for n in sums],
         *[F.max(f"_sq_x_{n}").alias(f"_sq_c_{n}") for n in maxima])
     before = (Window.partitionBy(*keys).orderBy(_CHUNK)
@@ -98,13 +120,13 @@ def with_running(df: DataFrame, group: list[str], order: list[str], ts: str,
     return _drop_helpers(out)
 
 
-def with_neighbour(df: DataFrame, group: list[str], order: list[str], ts: str,
+def with_neighbour(df: DataFrame, group: list[str], order: list[str], chunk: Column,
                    columns: list[str], prefix: str, following: bool = False,
-                   chunk_seconds: int = 3600) -> DataFrame:
+                   hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``<prefix>_<column>``: the value from the row just before (or,
     with ``following``, just after) each row in its group's ``order``; NULL
     at the group's edge."""
-    keyed, keys = _chunked(df, group, ts, chunk_seconds)
+    keyed, keys = _chunked(df, group, chunk, hot_rows)
     part = [*keys, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     shift = F.lead if following else F.lag
@@ -116,7 +138,7 @@ def with_neighbour(df: DataFrame, group: list[str], order: list[str], ts: str,
     row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                    *[F.col(c).alias(f"v_{c}") for c in columns])
     edge_row = (F.min if following else F.max)(row)
-    summary = keyed.groupBy(*part).agg(edge_row.alias("_sq_row"))
+    summary = keyed.filter(F.col(_CHUNK).isNotNull()).groupBy(*part).agg(edge_row.alias("_sq_row"))
     across = Window.partitionBy(*keys).orderBy(_CHUNK)
     carry = summary.select(*part, shift(F.col("_sq_row"), 1).over(across).alias("_sq_nb"))
     out = local.join(carry, part, "left")
@@ -126,14 +148,14 @@ def with_neighbour(df: DataFrame, group: list[str], order: list[str], ts: str,
     return _drop_helpers(out)
 
 
-def with_moving_average(df: DataFrame, group: list[str], order: list[str], ts: str,
+def with_moving_average(df: DataFrame, group: list[str], order: list[str], chunk: Column,
                         value: str, name: str, preceding: int = 3,
-                        chunk_seconds: int = 3600) -> DataFrame:
+                        hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``name``: the mean of the non-NULL ``value`` over each row and the
     ``preceding`` rows before it in its group's ``order`` (fewer at the
     start); NULL when all of them are NULL."""
     p = preceding
-    keyed, keys = _chunked(df, group, ts, chunk_seconds)
+    keyed, keys = _chunked(df, group, chunk, hot_rows)
     part = [*keys, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     frame = w.rowsBetween(-p, Window.currentRow)
@@ -147,7 +169,7 @@ def with_moving_average(df: DataFrame, group: list[str], order: list[str], ts: s
     # rows per chunk and map task move.
     backwards = Window.partitionBy(*part).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     position = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    tails = (keyed.withColumn("_sq_b", F.row_number().over(backwards))
+    tails = (keyed.filter(F.col(_CHUNK).isNotNull()).withColumn("_sq_b", F.row_number().over(backwards))
              .filter(F.col("_sq_b") <= p)
              .groupBy(*part)
              .agg(F.sort_array(F.collect_list(F.struct(position.alias("k"), v.alias("v")))).alias("_sq_t")))

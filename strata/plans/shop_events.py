@@ -31,7 +31,7 @@ from strata.operators.dedup import distinct_with_min
 from strata.operators.joins import suffixed_join
 from strata.operators.layout import repartition_by_key
 from strata.operators.ordering import with_position
-from strata.session import unique_name, work_dir
+from strata.session import checkpoint_root, unique_name, work_dir
 from strata.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_time", "event_type", "product_id", "category_id", "category_code",
@@ -288,11 +288,11 @@ _RANK_TIE_BREAK = [c for c in EVENT_COLUMNS if c not in ("user_id", "price")]
 
 def user_price_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events numbered from the most expensive down."""
-    # The tie-break starts with event_time, so its hour is a chunk that
-    # spreads one hot (user, price) over many tasks.
-    hour = F.coalesce(F.floor(F.unix_seconds("event_time") / 3600), F.lit(-(2 ** 62)))
+    # The tie-break starts with event_time, so its day can cut the rows of one
+    # hot user and price.
+    day = F.floor(F.unix_seconds("event_time") / 86400)
     return ranking.with_row_number(events(spark, data_dir), ["user_id"], "price",
-                                   _asc_nulls_first(_RANK_TIE_BREAK), chunk=hour)
+                                   _asc_nulls_first(_RANK_TIE_BREAK), chunk=day)
 
 
 def user_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +323,8 @@ def _order_after(exclude: str) -> list[str]:
 
 def _neighbour(spark, data_dir, following: bool, prefix: str) -> DataFrame:
     df = events(spark, data_dir).filter(F.col("user_session").isNotNull())
-    out = sequences.with_neighbour(df, ["user_session"], _order_after("user_session"), "event_time",
+    out = sequences.with_neighbour(df, ["user_session"], _order_after("user_session"),
+                                   sequences.minute("event_time"),
                                    ["event_time", "event_type", "product_id"], prefix, following)
     return out.select("user_session", "event_time", "event_type", "product_id", "user_id",
                       f"{prefix}_event_time", f"{prefix}_event_type", f"{prefix}_product_id")
@@ -342,7 +343,7 @@ def session_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running exact total and running maximum of each user's purchases."""
     out = sequences.with_running(purchases(events(spark, data_dir)), ["user_id"],
-                                 _order_after("user_id"), "event_time",
+                                 _order_after("user_id"), sequences.minute("event_time"),
                                  sums={"running_spend": cents("price")},
                                  maxima={"running_max": F.col("price")})
     return out.select("user_id", "event_time", "product_id", "price",
@@ -354,8 +355,8 @@ def user_moving_avg_price(spark: SparkSession, data_dir: str, preceding: int = 3
     """Average price of each event and the ``preceding`` events before it
     of the same user; NULL prices are skipped."""
     out = sequences.with_moving_average(events(spark, data_dir), ["user_id"],
-                                        _order_after("user_id"), "event_time", "price",
-                                        "moving_avg_price", preceding)
+                                        _order_after("user_id"), sequences.minute("event_time"),
+                                        "price", "moving_avg_price", preceding)
     return out.select("user_id", "event_time", "product_id", "price", "moving_avg_price")
 
 
@@ -504,9 +505,11 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = 36
 def events_repartition_by_user(spark: SparkSession, data_dir: str, root: str | None = None,
                                num_partitions: int | None = None) -> DataFrame:
     """The event table with each user's rows in a single partition; it is
-    also stored that way, one file per partition."""
+    also stored that way, one file per partition.  The checkpoint serves both,
+    so the table is shuffled once."""
     root = root or work_dir(spark, "shop_layout")
-    laid_out = repartition_by_key(events(spark, data_dir), "user_id", num_partitions)
+    checkpoint_root(spark)
+    laid_out = repartition_by_key(events(spark, data_dir), "user_id", num_partitions).checkpoint()
     laid_out.write.mode("overwrite").parquet(f"{root}/shop_event_by_user")
     return laid_out
 

@@ -84,6 +84,15 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert got == sorted(map(tuple, df.collect()))
 
 
+def test_compaction_splits_a_large_partition_near_the_target(spark, scratch):
+    df = spark.range(0, 400_000, numPartitions=2).select(F.xxhash64("id").alias("v"), F.lit("a").alias("state"))
+    df.write.partitionBy("state").parquet(f"{scratch}/one")
+    target = 500_000
+    write_compacted(spark.read.parquet(f"{scratch}/one"), f"{scratch}/split", ["state"], target)
+    sizes = sorted(os.path.getsize(p) for p in glob.glob(f"{scratch}/split/state=a/*.parquet"))
+    assert len(sizes) > 4 and sizes[-1] < 1.2 * target and sizes[len(sizes) // 2] > 0.8 * target
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     # Made-up delivered rows, landing in two waves with a restart between.
     schema = "event_time timestamp, user_id bigint, source_file string"
@@ -139,7 +148,7 @@ def test_row_number_with_chunks_matches_plain_window(spark):
     df = spark.createDataFrame(data, "user_id bigint, price double, t timestamp, tag string")
     tie = [F.col("t").asc_nulls_first(), F.col("tag").asc_nulls_first()]
     chunk = F.floor(F.unix_seconds("t") / 7)
-    got = ranking.with_row_number(df, ["user_id"], "price", tie, chunk=chunk)
+    got = ranking.with_row_number(df, ["user_id"], "price", tie, chunk=chunk, hot_rows=10)
     w = Window.partitionBy("user_id").orderBy(F.col("price").desc_nulls_last(), *tie)
     want = df.withColumn("row_number", F.row_number().over(w))
     key = lambda r: (r.user_id, r.row_number)

@@ -1,5 +1,5 @@
 """Chunked ordered computations equal plain windows over whole groups, also
-when every group is cut into many chunks."""
+when all groups, or only the larger ones, are cut into many chunks."""
 
 import datetime as dt
 import os
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators import sequences
+from strata.operators import ranking, sequences
 
 from .conftest import data_root
 
@@ -46,14 +46,15 @@ def _bag(df):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("chunk", [1, 7, 3600])
-def test_chunked_equals_plain_window(rows, chunk):
-    got = sequences.with_running(rows, ["g"], ORDER, "t", sums={"run_sum": F.col("v")},
-                                 maxima={"run_max": F.col("v")}, chunk_seconds=chunk)
-    got = sequences.with_neighbour(got, ["g"], ORDER, "t", ["k"], "prev", chunk_seconds=chunk)
-    got = sequences.with_neighbour(got, ["g"], ORDER, "t", ["k"], "next", following=True,
-                                   chunk_seconds=chunk)
-    got = sequences.with_moving_average(got, ["g"], ORDER, "t", "v", "avg4", 3, chunk_seconds=chunk)
+@pytest.mark.parametrize("seconds, hot_rows", [(1, 0), (7, 0), (7, 25), (60, 0), (60, 1000)])
+def test_chunked_equals_plain_window(rows, seconds, hot_rows):
+    chunk = F.floor(F.unix_seconds("t") / seconds)
+    got = sequences.with_running(rows, ["g"], ORDER, chunk, sums={"run_sum": F.col("v")},
+                                 maxima={"run_max": F.col("v")}, hot_rows=hot_rows)
+    got = sequences.with_neighbour(got, ["g"], ORDER, chunk, ["k"], "prev", hot_rows=hot_rows)
+    got = sequences.with_neighbour(got, ["g"], ORDER, chunk, ["k"], "next", following=True,
+                                   hot_rows=hot_rows)
+    got = sequences.with_moving_average(got, ["g"], ORDER, chunk, "v", "avg4", 3, hot_rows=hot_rows)
     cols = ["g", "t", "k", "v", "run_sum", "run_max", "prev_k", "next_k", "avg4"]
     assert _bag(got.select(*cols)) == _bag(_plain(rows))
 
@@ -65,9 +66,32 @@ def test_chunked_on_odd_events(spark):
     w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     want = events.select("user_id", *order, F.avg("price").over(w.rowsBetween(-3, 0)).alias("m"),
                          F.lag("product_id").over(w).alias("p"))
-    got = sequences.with_moving_average(events, ["user_id"], order, "event_time", "price", "m",
-                                        chunk_seconds=60)
-    got = sequences.with_neighbour(got, ["user_id"], order, "event_time", ["product_id"], "prev",
-                                   chunk_seconds=60)
+    minute = sequences.minute("event_time")
+    got = sequences.with_moving_average(events, ["user_id"], order, minute, "price", "m",
+                                        hot_rows=10)
+    got = sequences.with_neighbour(got, ["user_id"], order, minute, ["product_id"], "prev",
+                                   hot_rows=10)
     got = got.select("user_id", *order, "m", F.col("prev_product_id").alias("p"))
     assert _bag(got) == _bag(want)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 25, 1000])
+def test_row_number_equals_plain_window(rows, hot_rows):
+    tie = [F.col("t").asc_nulls_first(), F.col("k")]
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), *tie)
+    got = ranking.with_row_number(rows, ["g"], "v", tie, chunk=F.floor(F.unix_seconds("t") / 7), hot_rows=hot_rows)
+    assert _bag(got) == _bag(rows.withColumn("row_number", F.row_number().over(w)))
+
+
+def test_sampled_hot_groups_give_the_same_rows(rows, monkeypatch):
+    monkeypatch.setattr(sequences, "SAMPLE_ROWS", 50)
+    monkeypatch.setattr(sequences, "SEEN", 5)
+    got = sequences.with_running(rows, ["g"], ORDER, F.floor(F.unix_seconds("t") / 7), sums={"run_sum": F.col("v")},
+                                 hot_rows=10)
+    assert _bag(got) == _bag(_plain(rows).select("g", "t", "k", "v", "run_sum"))
+
+
+def test_ordinary_groups_are_shuffled_once(rows, capsys):
+    sequences.with_running(rows, ["g"], ORDER, F.floor(F.unix_seconds("t") / 7), sums={"run_sum": F.col("v")}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan

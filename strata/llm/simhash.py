@@ -12,8 +12,10 @@ part writes out the variants that begin with it.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,25 +63,25 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
+@functools.lru_cache(maxsize=64)
 def flips(bits: int, most: int) -> np.ndarray:
     """All masks of the low ``bits`` bits with at most ``most`` set."""
     return np.array([sum(1 << i for i in chosen) for n in range(most + 1)
                      for chosen in itertools.combinations(range(bits), n)], np.uint64)
 
 
-def _links_of_part(table: pa.Table, part_bits: int, radius: int) -> pa.Table:
-    """Links between the fingerprints whose variants begin with one part.
+def _volume(bits: int, most: int) -> int:
+    """How many masks ``flips`` gives."""
+    return sum(math.comb(bits, n) for n in range(most + 1))
 
-    Equal variants are found by sorting, each is tied to the first that has
-    it, and the pair is verified.  One link per fingerprint and local group is
-    returned, which keeps what is connected without listing all pairs.
+
+def _meeting(prints: np.ndarray, spent: np.ndarray, part_bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places in ``prints`` whose variants meet within one part.
+
+    Reaching the part costs each fingerprint ``spent`` of its flips.  Equal
+    variants are found by sorting, and each is tied to the first that has it.
     """
-    table = table.sort_by("node")
-    node = table["node"].to_numpy()
-    prints = table["fingerprint"].to_numpy().view(np.uint64)
     low_bits = BITS - part_bits
-    part = np.uint64(table["part"][0].as_py())
-    spent = np.bitwise_count((prints >> np.uint64(low_bits)) ^ part)
     low = prints & np.uint64((1 << low_bits) - 1)
     variants, owners = [], []
     for used in range(radius + 1):
@@ -109,18 +111,48 @@ def _links_of_part(table: pa.Table, part_bits: int, radius: int) -> pa.Table:
     variants, owner = variants[order], owner[order]
     starts = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]])) if len(at) else at
     first = np.repeat(owner[starts], np.diff(starts, append=len(at)))
-    pairs = np.unique(first[first != owner] * len(node) + owner[first != owner])
-    a, b = pairs // len(node), pairs % len(node)
-    near = np.bitwise_count(prints[a] ^ prints[b]) <= 2 * radius
-    root = local_roots(len(node), a[near], b[near])
+    pairs = np.unique(first[first != owner] * len(prints) + owner[first != owner])
+    return pairs // len(prints), pairs % len(prints)
+
+
+def _pairs_of_part(prints: np.ndarray, rows: np.ndarray, part_bits: int, part: int, radius: int,
+                   most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of one part, in turns of at most about ``most`` variants: a
+    part that a large group of close fingerprints overfills is cut into its
+    sub-parts, one after the other."""
+    spent = np.bitwise_count((prints[rows] >> np.uint64(BITS - part_bits)) ^ np.uint64(part))
+    rows, spent = rows[spent <= radius], spent[spent <= radius]
+    volumes = np.array([_volume(BITS - part_bits, radius - used) for used in range(radius + 1)])
+    if volumes[spent].sum() > most and part_bits < 56:
+        for k in range(16):
+            yield from _pairs_of_part(prints, rows, part_bits + 4, part << 4 | k, radius, most)
+    elif len(rows) > 1:
+        a, b = _meeting(prints[rows], spent, part_bits, radius)
+        yield rows[a], rows[b]
+
+
+def _links_of_part(table: pa.Table, part_bits: int, radius: int, most: int) -> pa.Table:
+    """Links between the fingerprints whose variants begin with one part.
+
+    Every pair is verified.  One link per fingerprint and local group is
+    returned, which keeps what is connected without listing all pairs.
+    """
+    table = table.sort_by("node")
+    node = table["node"].to_numpy()
+    prints = table["fingerprint"].to_numpy().view(np.uint64)
+    a = b = np.zeros(0, np.int64)
+    for found in _pairs_of_part(prints, np.arange(len(prints)), part_bits, table["part"][0].as_py(), radius, most):
+        near = np.bitwise_count(prints[found[0]] ^ prints[found[1]]) <= 2 * radius
+        a, b = np.concatenate([a, found[0][near]]), np.concatenate([b, found[1][near]])
+    root = local_roots(len(node), a, b)
     tied = np.flatnonzero(root != np.arange(len(node)))
     return pa.table({"a": node[root[tied]], "b": node[tied]})
 
 
-def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
+def near_links(nodes: DataFrame, max_distance: int, most: int = 4 * VARIANTS_PER_TASK) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``nodes`` (``node``,
     ``fingerprint``, both distinct) within ``max_distance`` bits, an even
-    number."""
+    number.  A task holds about ``most`` variants at a time."""
     if max_distance % 2 or not 0 < max_distance <= 6:
         raise ValueError("max_distance must be 2, 4 or 6")
     radius = max_distance // 2
@@ -129,7 +161,7 @@ def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     masks = F.array(*[F.lit(int(m)) for m in flips(part_bits, radius)])
     own = F.shiftrightunsigned("fingerprint", BITS - part_bits)
     parts = nodes.select("node", "fingerprint", F.explode(F.transform(masks, lambda m: own.bitwiseXOR(m))).alias("part"))
-    return parts.groupBy("part").applyInArrow(lambda table: _links_of_part(table, part_bits, radius), "a long, b long")
+    return parts.groupBy("part").applyInArrow(lambda table: _links_of_part(table, part_bits, radius, most), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:

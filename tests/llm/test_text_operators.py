@@ -121,7 +121,8 @@ def plain_components(prints, most):
     return root
 
 
-def test_simhash_links_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [1000, 24_000_000])
+def test_simhash_links_equal_brute_force(spark, most):
     choice = random.Random(4)
     prints = []
     for _ in range(12):
@@ -132,7 +133,7 @@ def test_simhash_links_equal_brute_force(spark):
             prints.append(center)
     signed = {i: p - 2 ** 64 if p >= 2 ** 63 else p for i, p in enumerate(dict.fromkeys(prints))}
     nodes = spark.createDataFrame(list(signed.items()), "node long, fingerprint long")
-    found = {r.node: r.component for r in components(simhash.near_links(nodes, 4)).collect()}
+    found = {r.node: r.component for r in components(simhash.near_links(nodes, 4, most)).collect()}
     want = plain_components(signed, 4)
     assert {i: found.get(i, i) for i in signed} == want
     assert len(set(want.values())) < len(signed)

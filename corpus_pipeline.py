@@ -15,21 +15,13 @@ from strata.llm.common import staged
 from strata.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; rows without one
-    can't be judged and stay."""
-    kept = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-            .unionByName(docs.filter("doc_id is null")))
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that the quality classifier puts below one half.  It
     learns from the labelled documents of ``sf_dir`` that are still in
     ``docs``."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(quality.sample_labels(docs, labels))
-    return _keep(docs, quality.score(docs, model).filter("score >= 0.5"))
+    return docs.filter(quality.chance(spark, model)("text") >= 0.5)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +29,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     models learn from the documents' declared languages, and a document's
     source stands for its host."""
     model = language.train_text_model(docs)
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = language.identify(rows, model)
-    return _keep(docs, found.filter(F.col("language") != language.UNKNOWN).withColumnRenamed("id", "doc_id"))
+    rows = docs.select(F.struct(*docs.columns).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    return language.identify(rows, model).filter(F.col("language") != language.UNKNOWN).select("id.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group,
+    once if its row repeats.  Rows without an id can't be told apart and stay."""
     found = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    return _keep(docs, found.filter("doc_id = component_id"))
+    stays = F.max(F.col("doc_id") == F.col("component_id"))
+    # Only the ids to act on meet the texts, and those are few.
+    marked = staged(found.filter("doc_id is not null").groupBy(F.col("doc_id").alias("marked_id"))
+                    .agg(stays.alias("stays"), (F.count("*") > 1).alias("repeats")).filter("repeats or not stays"), "marked-documents")
+    same = F.col("doc_id") == F.col("marked_id")
+    again = marked.filter("stays")
+    once = docs.join(marked, same, "left_anti")
+    return once if again.isEmpty() else once.unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from strata.session import work_dir
 
@@ -53,6 +54,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def per_text(function: Callable[[str], object], kind: pa.DataType) -> Callable[[str], Column]:
+    """``function`` of a text as a column function with results of type
+    ``kind``.  NULL is passed as the empty string.  Only the text column goes to
+    Python; the rest of each row stays where it is."""
+    @F.arrow_udf(from_arrow_type(kind))
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        found = [pa.array([function(t) for t in block], kind) for _, block in text_blocks([batch])]
+        return pa.concat_arrays([pa.array([], kind), *found])
+    return run
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -22,9 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from strata.llm.common import staged, text_blocks
+from strata.llm.common import per_text, staged, text_blocks
 
 BUCKETS = 1 << 15
 LANGUAGES = ("en", "de", "fr", "es")
@@ -103,7 +102,8 @@ def _softmax(logs: list[Column]) -> Column:
 def identify(rows: DataFrame, model: TextModel, trust: float = 0.9, weight: float = 20.0,
              strength: float = 20.0, least_fit: float = 0.0) -> DataFrame:
     """The language of each row of ``rows`` (``id``, ``text``, ``declared``,
-    ``host``), where all but ``id`` may be NULL and other columns are ignored.
+    ``host``), where all may be NULL and other columns are ignored.  ``id`` may
+    have any type, also a struct of a whole row to be kept.
 
     Returns ``id``, ``language``, ``probability`` and ``fit``.  ``fit`` is the
     average logarithm by which the text's trigrams are likelier in that
@@ -118,20 +118,14 @@ def identify(rows: DataFrame, model: TextModel, trust: float = 0.9, weight: floa
     languages, size = model.languages, len(model.languages)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        for block, texts in text_blocks(batches):
-            fits = pa.array([shared.value.log_chances(t) for t in texts], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("id", "declared", "host")), fits],
-                                             names=["id", "declared", "host", "fits"])
-
-    tidy = rows.select("id", "text", F.lower("declared").alias("declared"),
-                       F.lower(F.coalesce("host", F.lit(""))).alias("host"))
-    read = staged(tidy.mapInArrow(run, tidy.drop("text").schema.add("fits", ArrayType(DoubleType()))), "text-fits")
+    fits_of = per_text(lambda text: shared.value.log_chances(text), pa.list_(pa.float64()))
+    read = staged(rows.select("id", F.lower("declared").alias("declared"), F.lower(F.coalesce("host", F.lit(""))).alias("host"),
+                              fits_of("text").alias("fits")), "text-fits")
     by_text = [strength * F.col("fits")[k] for k in range(size)]
-    counts = (read.filter("fits is not null").withColumns({
+    counts = (read.withColumns({
         "all": F.lit(0), "suffix": F.substring_index("host", ".", -1), "site": F.substring_index("host", ".", -2)})
         .groupBy("all", "suffix", "site", "host")
-        .agg(F.array(*[F.sum(_softmax(by_text)[k]) for k in range(size)]).alias("belief")))
+        .agg(F.array(*[F.coalesce(F.sum(_softmax(by_text)[k]), F.lit(0.0)) for k in range(size)]).alias("belief")))
     counts = staged(counts, "host-beliefs")
     shares, keys = None, []
     for key in ("all", "suffix", "site", "host"):

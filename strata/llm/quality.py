@@ -12,14 +12,15 @@ the table: a document's margin is the average of its features' numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import text_blocks
+from strata.llm.common import per_text, text_blocks
 
 BUCKETS = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -145,24 +146,23 @@ def sample_labels(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> DataF
 
     ``labels`` has ``doc_id`` and ``label``.  The ids are picked by hash, so
     the choice doesn't depend on the order of rows, and only their texts are
-    read into the classifier.
+    read into the classifier: one each, however often a ``doc_id`` repeats.
     """
-    chosen = (labels.filter("doc_id is not null and label in (0, 1)").select("doc_id", "label")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    chosen = (labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).drop("doc_id")
 
 
-def score(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """``doc_id`` and ``score`` (probability of class 1) of each whole
-    ``text``.  NULL and empty texts share one score; repeated rows give
-    repeated results; other columns are not looked at."""
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+def chance(spark: SparkSession, classifier: TextClassifier) -> Callable[[str], Column]:
+    """A column function: the probability of class 1 of each whole text.  NULL
+    and empty texts share one score."""
+    shared = spark.sparkContext.broadcast(classifier)
+    return per_text(lambda text: shared.value.score(text), pa.float64())
 
-    def run(batches):
-        model = shared.value
-        for block, texts in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([model.score(t) for t in texts], pa.float64())],
-                names=["doc_id", "score"])
 
-    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+def score(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
+    """``doc_id`` and ``score`` (see ``chance``) of each row of ``docs``.
+    Repeated rows give repeated results; other columns are not looked at."""
+    scored = chance(docs.sparkSession, classifier)
+    return docs.select(docs["doc_id"].cast("long"), scored("text").alias("score"))

@@ -99,12 +99,13 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     copies = {60: texts[5], 61: texts[6] + " Su."}
     junk = {i: " ".join(w.upper() + "!!" for w in text().split()) for i in range(62, 80)}
     rows = [(i, t, "en", "a", len(t)) for i, t in [*enumerate(texts), *copies.items(), *junk.items()]]
+    rows += [rows[7], rows[7], (None, junk[62], "en", "a", 9)]
     folder = str(tmp_path)
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(i < 62), 0) for i in range(80) if i % 2]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
-    assert kept == set(range(60))
+    kept = [r.doc_id for r in corpus_pipeline.run(spark, folder).filter("piece = 0").select("doc_id").collect()]
+    assert sorted(kept, key=lambda i: -1 if i is None else i) == list(range(60))
 
 
 def test_pipeline_stages_keep_the_columns(spark):

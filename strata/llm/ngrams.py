@@ -1,30 +1,32 @@
 """Scoring texts with a smoothed word-pair model kept in a Bloom filter.
 
-Counting: words are counted exactly over the whole training text.  The most
-frequent ones form the vocabulary, a small table that every worker holds.
-Pairs of its most frequent words are counted too, if they occur twice or more.
+Counting: words and pairs of neighbouring words are counted over the whole
+training text, whatever their number.  The most frequent words form the
+vocabulary, a table that every worker holds; the counts of the others come
+from a join.
 
 The pair counts go to a log-frequency Bloom filter.  A count is rounded to a
 power of ``BASE``, and a pair is inserted once per level up to its own.
-Asking for levels 1, 2, ... until one is missing gives the count back, a
+Asking for levels 1, 2, ... until one is missing gives the level back, a
 little too high at times and never too low.
 
-With c the exact word counts, r(h) the sum of the rounded pair counts stored
-for a first word h, and N, V the tokens and distinct tokens in training, a
-token w after h has the chance
+With c the exact word counts and N, V the tokens and distinct tokens in
+training, a token w after h has the chance
 
-    (q(h, w) + rest(h) * P(w)) / (r(h) + rest(h)),
-    rest(h) = max(c(h) - r(h), 0) + K,
+    (q(h, w) + K * P(w)) / (c(h) + K),
     P(w) = (c(w) + 0.1) / (N + 0.1 * (V + 1)),
 
-where q is what the filter answers.  After a word without stored pairs it is
-P(w).  Words outside the vocabulary have no stored pairs, so their P(w) is
-all that is missing after the pass over the texts.  It comes from a join with
-the exact counts.
+where q is what the filter answers, but no more than either word's count.  The
+first token of a text has the chance P(w).
+
+The filter is cut into segments by the pairs' hashes.  A text's score is a sum
+over its tokens and each token needs one segment, so a filter too large for
+one broadcast is sent in groups of segments, with a pass over the texts each.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -32,21 +34,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import staged, text_blocks
 
 VOCABULARY = 1 << 20
-PAIRED = 1 << 16  # the most frequent of them, whose pairs are counted
 BASE = 1.5
 PRIOR = 5.0  # K above
 PROBES = 7  # hash functions per level, for an error of about 1 %
 BITS_PER_ENTRY = 10
-SEGMENTS = 64
-MAX_FILTER_BYTES = 64 << 20
+SEGMENTS = 64  # at least
+SEGMENT_TOKENS = 2_000_000  # training tokens per segment, at most
+MAX_FILTER_BYTES = 64 << 20  # of one broadcast
+END = np.uint64(xxhash.xxh64_intdigest(b"")).view(np.int64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_LOWEST = np.ceil(BASE ** np.arange(100))  # count of each level, from 1
+_MIDDLE = np.concatenate([[0], (_LOWEST[:-1] + _LOWEST[1:] - 1) / 2])
 
 
 def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,7 +103,6 @@ class Vocabulary:
     """The most frequent tokens, by rising key, with their exact counts."""
     keys: np.ndarray
     counts: np.ndarray
-    paired: np.ndarray  # whether pairs with the word are counted
     tokens: int
     distinct: int
 
@@ -110,199 +113,230 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, -1)
 
-    def chance(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
+    @property
+    def size(self) -> float:
+        return self.tokens + 0.1 * (self.distinct + 1)
 
+    @property
+    def most_outside(self) -> int:
+        """No token outside the vocabulary has a higher count."""
+        return int(self.counts.min()) if self.distinct > len(self.keys) else 0
 
-def pair_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``pair`` (first place * 2^32 + second place) and ``n`` of the pairs of
-    frequent words that stand next to each other at least twice."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def pairs(texts):
-        keys, codes, counts = token_keys(texts)
-        places = shared.value.places(keys)[codes]
-        frequent = (places >= 0) & shared.value.paired[places]
-        both = frequent[:-1] & frequent[1:]
-        both[np.cumsum(counts)[:-1] - 1] = False
-        return np.unique(places[:-1][both] << 32 | places[1:][both], return_counts=True)
+def _mixed(pairs: np.ndarray) -> np.ndarray:
+    x = pairs.astype(np.uint64) * _MIX
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
 
-    def run(batches):
-        yield from _combined((pairs(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["pair", "n"])
 
-    return (docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-            .filter("n > 1"))
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit keys of pairs of tokens, from the tokens' keys."""
+    return (_mixed(first) + second.astype(np.uint64)).view(np.int64)
 
 
-def count_of(levels: np.ndarray) -> np.ndarray:
-    """The middle count of each level; 0 for level 0."""
-    return np.where(levels > 0, 2 * BASE ** (levels - 0.5), 0.0)
+def neighbours(keys: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From what ``token_keys`` gives: where the tokens stand that have one
+    before them in their text, the place of each one's pair among the distinct
+    pairs, and the keys of these."""
+    after = np.ones(len(codes), bool)
+    after[np.cumsum(counts) - counts] = False
+    at = np.flatnonzero(after)
+    turn, distinct = pd.factorize(codes[at - 1].astype(np.int64) << 32 | codes[at])
+    return at, turn, pair_keys(keys[distinct >> 32], keys[distinct & 0xFFFFFFFF])
 
 
-def _mixed(pairs: np.ndarray) -> np.ndarray:
-    x = pairs.astype(np.uint64) * _MIX
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
+def level_of(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_LOWEST, counts, side="right")
 
 
-def _slots(mixed: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
-    """The bit, within its segment, of one probe."""
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The middle count of each level; 0 for level 0."""
+    return _MIDDLE[levels]
+
+
+def _slots(mixed: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
+    """The bit, within its segment of ``bits``, of one probe."""
     salt = ((probe + 1) * 0xA24BAED4963EE407 + level * 0x9FB21C651E98DF25) % (1 << 64)
     x = (mixed ^ np.uint64(salt)) * _MIX
     x = (x ^ x >> np.uint64(32)) * _MIX
-    return (x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
+    return (x >> np.uint64(32)) * np.asarray(bits, np.uint64) >> np.uint64(32)
+
+
+def fill_segment(pairs: np.ndarray, levels: np.ndarray) -> bytes:
+    """The bits of one segment, which holds ``pairs`` up to their levels."""
+    size = max(64, math.ceil(int(levels.sum()) * BITS_PER_ENTRY / 8))
+    bits, mixed = np.zeros(size * 8, bool), _mixed(pairs)
+    for level in range(1, int(levels.max()) + 1):
+        mixed, levels = mixed[levels >= level], levels[levels >= level]
+        for probe in range(PROBES):
+            bits[_slots(mixed, level, probe, size * 8).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 @dataclass(frozen=True)
 class CountFilter:
-    """A log-frequency Bloom filter; a pair's own hash picks its segment."""
-    segments: np.ndarray  # SEGMENTS rows of bytes
+    """Segments ``first`` to ``last`` of a log-frequency Bloom filter of
+    ``segments``; a pair's own hash picks its segment."""
+    segments: int
+    first: int
+    last: int
+    sizes: np.ndarray  # bytes of each segment held
+    bits: np.ndarray  # the bytes of all these, end to end
+
+    @classmethod
+    def of(cls, segments: int, first: int, last: int, filled: dict[int, bytes]) -> CountFilter:
+        """From the bytes of the segments that hold pairs."""
+        each = [filled.get(k, b"\0") for k in range(first, last + 1)]
+        return cls(segments, first, last, np.array([len(b) for b in each]), np.frombuffer(b"".join(each), np.uint8))
+
+    def holds(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether each pair's segment is here."""
+        segment = _mixed(pairs) % np.uint64(self.segments)
+        return (segment >= self.first) & (segment <= self.last)
 
     def level(self, pairs: np.ndarray) -> np.ndarray:
         """The stored level of each pair: the last one whose probes all hit."""
         levels = np.zeros(len(pairs), np.int64)
-        bits = self.segments.shape[1] * 8
         asked, mixed, level = np.arange(len(pairs)), _mixed(pairs), 0
-        while len(asked):
+        segment = (mixed % np.uint64(self.segments)).astype(np.int64) - self.first
+        start, bits = (np.cumsum(self.sizes) - self.sizes)[segment], self.sizes[segment] * 8
+        while len(asked) and level < len(_MIDDLE) - 1:
             level += 1
             for probe in range(PROBES):
-                slot = _slots(mixed, level, probe, bits)
-                row = (mixed % np.uint64(SEGMENTS)).astype(np.int64)
-                hit = self.segments[row, (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
-                asked, mixed = asked[hit], mixed[hit]
+                slot = _slots(mixed, level, probe, bits).astype(np.int64)
+                hit = self.bits[start + (slot >> 3)] >> (slot & 7).astype(np.uint8) & 1 > 0
+                asked, mixed, start, bits = asked[hit], mixed[hit], start[hit], bits[hit]
             levels[asked] = level
         return levels
 
 
-def build_filter(pairs: DataFrame, entries: int) -> CountFilter:
-    """The filter over ``pairs`` (``pair``, ``level``), which insert
-    ``entries`` levels in all.  Each segment is filled by one task."""
-    size = max(64, math.ceil(entries * BITS_PER_ENTRY / SEGMENTS / 8 * 1.1))
+def build_filter(docs: DataFrame, segments: int) -> DataFrame:
+    """``segment`` and its ``bits``, with every pair of neighbouring tokens of
+    ``docs``.  Pairs are counted per task first and travel as packed arrays;
+    one task adds up and fills a segment."""
+    def pairs(texts):
+        _, turn, distinct = neighbours(*token_keys(texts))
+        return distinct, np.bincount(turn, minlength=len(distinct))
 
-    def fill(table):
-        mixed, levels = _mixed(table["pair"].to_numpy()), table["level"].to_numpy()
-        bits = np.zeros(size * 8, bool)
-        for level in range(1, int(levels.max()) + 1):
-            mixed, levels = mixed[levels >= level], levels[levels >= level]
-            for probe in range(PROBES):
-                bits[_slots(mixed, level, probe, size * 8).astype(np.int64)] = True
-        return pa.table({"segment": [int(mixed[0] % np.uint64(SEGMENTS))],
-                         "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    def run(batches):
+        for batch in _combined((pairs(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["pair", "n"]):
+            keys, counts = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
+            segment = (_mixed(keys) % np.uint64(segments)).astype(np.int64)
+            order = np.argsort(segment, kind="stable")
+            edges = np.searchsorted(segment[order], np.arange(segments + 1))
+            parts = [(k, keys[order[a:b]].tobytes(), counts[order[a:b]].tobytes())
+                     for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], names=["segment", "pairs", "counts"])
 
-    def place(batches):
-        for batch in batches:
-            segment = (_mixed(batch.column("pair").to_numpy()) % np.uint64(SEGMENTS)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment)], names=["pair", "level", "segment"])
+    def fill(table):
+        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("pairs", "counts"))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        bits = fill_segment(keys[order][starts], level_of(np.add.reduceat(counts[order], starts)))
+        return pa.table({"segment": table["segment"][:1], "bits": [bits]})
 
-    filled = (pairs.select("pair", "level").mapInArrow(place, "pair long, level long, segment long")
-              .groupBy("segment").applyInArrow(fill, "segment long, bits binary").collect())
-    segments = np.zeros((SEGMENTS, size), np.uint8)
-    for row in filled:
-        segments[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(segments)
+    return (docs.select("text").mapInArrow(run, "segment long, pairs binary, counts binary")
+            .groupBy("segment").applyInArrow(fill, "segment long, bits binary"))
 
 
 @dataclass(frozen=True)
 class PairModel:
-    """``filter`` is None where the pairs are too many to broadcast."""
     vocabulary: Vocabulary
-    stored: np.ndarray  # r(h) per vocabulary word
-    filter: CountFilter | None
+    words: DataFrame  # key and n of every distinct token
+    segments: int
+    filled: DataFrame  # segment and bits of those that hold pairs
+    groups: list[tuple[int, int]]  # first and last segment of each broadcast
 
 
-def train(docs: DataFrame, vocabulary_size: int = VOCABULARY, paired: int = PAIRED,
-          max_filter_bytes: int = MAX_FILTER_BYTES) -> tuple[PairModel, DataFrame, DataFrame]:
-    """The model of ``docs`` (``text``), its word counts and its pair counts.
-
-    The filter grows with the number of stored pairs.  Up to
-    ``max_filter_bytes`` it is broadcast; beyond, scoring joins with the
-    rounded pair counts instead.
-    """
+def train(docs: DataFrame, vocabulary_size: int = VOCABULARY, max_filter_bytes: int = MAX_FILTER_BYTES) -> PairModel:
+    """The model of ``docs`` (``text``).  The filter grows with the number of
+    distinct pairs; ``max_filter_bytes`` bounds what is broadcast at once."""
     words = staged(count_words(docs), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "key").limit(vocabulary_size).toArrow()
     order = np.argsort(top["key"].to_numpy())
-    vocabulary = Vocabulary(top["key"].to_numpy()[order], top["n"].to_numpy()[order], order < paired, tokens, distinct)
-    level = (1 + F.floor(F.log(F.col("n") / 2) / math.log(BASE) + 1e-9)).cast("long")
-    pairs = staged(pair_counts(docs, vocabulary).withColumn("level", level)
-                   .withColumn("rounded", 2 * F.pow(F.lit(BASE), F.col("level") - 0.5)), "pair-counts")
-    sums = (pairs.groupBy(F.shiftright("pair", 32).alias("first"))
-            .agg(F.sum("rounded").alias("stored"), F.sum("level").alias("entries")).toArrow())
-    stored = np.zeros(len(vocabulary.keys))
-    stored[sums["first"].to_numpy()] = sums["stored"].to_numpy()
-    entries = int(sums["entries"].to_numpy().sum())
-    fits = entries * BITS_PER_ENTRY / 8 <= max_filter_bytes
-    return PairModel(vocabulary, stored, build_filter(pairs, entries) if fits else None), words, pairs
-
-
-def _score_block(model: PairModel, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
-    """What one pass over the texts knows of their scores."""
+    vocabulary = Vocabulary(top["key"].to_numpy()[order], top["n"].to_numpy()[order], tokens, distinct)
+    segments = max(SEGMENTS, math.ceil(tokens / SEGMENT_TOKENS))
+    filled = staged(build_filter(docs, segments), "pair-filter")
+    sizes = dict(filled.select("segment", F.octet_length("bits")).collect())
+    groups, held = [(0, 0)], sizes.get(0, 0)
+    for k in range(1, segments):
+        held += sizes.get(k, 0)
+        if held > max_filter_bytes:
+            groups.append((k, k))
+            held = sizes.get(k, 0)
+        groups[-1] = (groups[-1][0], k)
+    return PairModel(vocabulary, words, segments, filled, groups)
+
+
+def _score_block(words: Vocabulary, pairs: CountFilter, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
+    """What one pass over the texts knows of their scores: the parts of the
+    tokens whose pairs are in ``pairs``.  The first tokens of texts belong to
+    the first segment."""
     keys, codes, counts = token_keys(texts)
     ends = np.cumsum(counts)
     starts = ends - counts
-    words, places = model.vocabulary, model.vocabulary.places(keys)[codes]
+    places = words.places(keys)
     inside = places >= 0
-    alone = np.where(inside, words.chance(words.counts[places]), 1.0)
-    first = np.concatenate([[-1], places[:-1]])
-    first[starts] = -1
-    stored = np.where(first >= 0, model.stored[first], 0.0)
-    rest = np.maximum(words.counts[first] - stored, 0) + PRIOR
-    rest, total = np.where(stored > 0, rest, 1.0), np.where(stored > 0, stored + rest, 1.0)
-    asked = np.flatnonzero(inside & (stored > 0) & words.paired[places])
-    pairs = first[asked] << 32 | places[asked]
-    chance = rest * alone / total
-    out = {"n_tokens": counts, "n_known": np.add.reduceat(inside.astype(np.int64), starts),
-           "base": np.add.reduceat(np.log10(alone), starts)}
-    split = lambda at, values: pa.ListArray.from_arrays(
-        np.concatenate([[0], np.searchsorted(at, ends)]).astype(np.int32), pa.array(values))
-    if model.filter:
-        distinct, turn = np.unique(pairs, return_inverse=True)
-        chance[asked] += count_of(model.filter.level(distinct))[turn] / total[asked]
-        pairs = asked = asked[:0]
-    floors, totals = chance[asked], total[asked]
-    chance[asked] = 1.0
-    out["score"] = np.add.reduceat(np.log10(chance), starts)
-    rare = np.flatnonzero(~inside)
-    return out | {"rare": split(rare, keys[codes[rare]]), "pairs": split(asked, pairs), "floors": split(asked, floors),
-                  "totals": split(asked, totals)}
-
-
-def score(docs: DataFrame, model: PairModel, words: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``n_tokens``,
-    ``n_known`` (tokens seen in training), ``base_score`` (the log10 chance of
-    the text by single words) and ``score`` (by the whole model).
-
-    ``words`` and ``pairs`` are the counts that ``train`` returned.  NULL and
-    empty texts hold the end alone; repeated rows give repeated results.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = ("row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, "
-              "pairs array<long>, floors array<double>, totals array<double>")
+    exact = np.where(inside, words.counts[places], 0) if len(words.counts) else np.zeros(len(keys), np.int64)
+    most = np.where(inside, exact, words.most_outside)
+    at, turn, distinct = neighbours(keys, codes, counts)
+    here = pairs.holds(distinct)
+    found = np.zeros(len(distinct))
+    found[here] = count_of(pairs.level(distinct[here]))
+    mine, stored, before = np.zeros(len(codes), bool), np.zeros(len(codes)), np.full(len(codes), math.log10(PRIOR))
+    mine[at], mine[starts] = here[turn], pairs.first == 0
+    stored[at] = np.minimum(found[turn], np.minimum(most[codes[at - 1]], most[codes[at]]))
+    # For a first word outside the vocabulary, this part comes with its count.
+    before[at] = np.where(inside, np.log10(exact + PRIOR), 0.0)[codes[at - 1]]
+    alone, known = ((exact + 0.1) / words.size)[codes], inside[codes]
+    total = lambda values: np.add.reduceat(np.where(mine, values, 0), starts)
+    rare = np.flatnonzero(mine & ~known)
+    split = lambda values: pa.ListArray.from_arrays(
+        np.concatenate([[0], np.searchsorted(rare, ends)]).astype(np.int32), pa.array(values))
+    return {"n_tokens": total(1), "n_known": total(known.astype(np.int64)),
+            "base": total(np.where(known, np.log10(alone), 0.0)),
+            "score": total(np.where(known, np.log10(stored + PRIOR * alone), 0.0) - before),
+            "rare": split(keys[codes[rare]]), "stored": split(stored[rare])}
+
+
+def _pass(docs: DataFrame, model: PairModel, first: int, last: int) -> DataFrame:
+    """The parts of the scores that need the segments ``first`` to ``last``."""
+    filled = model.filled.filter(F.col("segment").between(first, last)).toArrow()
+    pairs = CountFilter.of(model.segments, first, last, dict(zip(filled["segment"].to_pylist(), filled["bits"].to_pylist())))
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, pairs))
+    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "stored"]
 
     def run(batches):
-        row = TaskContext.get().partitionId() << 40
         for block, texts in text_blocks(batches, block_chars=4_000_000):
-            found = {"row": np.arange(row, row + len(texts)), "doc_id": block.column("doc_id"),
-                     **_score_block(shared.value, texts)}
-            row += len(texts)
-            names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "pairs", "floors", "totals"]
+            found = {"row": block.column("row"), "doc_id": block.column("doc_id"), **_score_block(*shared.value, texts)}
             yield pa.RecordBatch.from_arrays([pa.array(found[n]) for n in names], names=names)
 
-    read = staged(docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, schema), "text-scores")
-    size = model.vocabulary.tokens + 0.1 * (model.vocabulary.distinct + 1)
+    return staged(docs.mapInArrow(run, "row long, doc_id long, n_tokens long, n_known long, base double, score double, "
+                                       "rare array<long>, stored array<double>"), "text-scores")
+
+
+def score(docs: DataFrame, model: PairModel) -> DataFrame:
+    """For each row of ``docs`` (``doc_id``, ``text``): ``n_tokens``,
+    ``n_known`` (tokens seen in training), ``base_score`` (the log10 chance of
+    the text by single words) and ``score`` (by the whole model).
+
+    NULL and empty texts hold the end alone; repeated rows give repeated
+    results.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs["doc_id"].cast("long"), "text")
+    if len(model.groups) > 1:
+        rows = staged(rows, "numbered-texts")
+    read = functools.reduce(DataFrame.unionByName, [_pass(rows, model, *group) for group in model.groups])
     count = F.coalesce("n", F.lit(0))
-    rare = (read.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
-            .agg(F.sum(F.log10((count + 0.1) / size)).alias("rare_score"), F.count("n").alias("rare_known")))
-    result = read.join(rare, "row", "left")
-    if model.filter is None:
-        each = read.select("row", F.explode(F.arrays_zip("pairs", "floors", "totals")).alias("p")).select("row", "p.*")
-        stored = pairs.select(F.col("pair").alias("pairs"), "rounded")
-        chance = F.coalesce("rounded", F.lit(0.0)) / F.col("totals") + F.col("floors")
-        result = result.join(each.join(stored, "pairs", "left").groupBy("row").agg(F.sum(F.log10(chance)).alias("pair_score")),
-                             "row", "left")
-    else:
-        result = result.withColumn("pair_score", F.lit(0.0))
-    zero = lambda name: F.coalesce(name, F.lit(0))
-    return result.select("doc_id", "n_tokens", (F.col("n_known") + zero("rare_known")).alias("n_known"),
-                         (F.col("base") + zero("rare_score")).alias("base_score"),
-                         (F.col("score") + zero("rare_score") + zero("pair_score")).alias("score"))
+    alone = (count + 0.1) / model.vocabulary.size
+    before_next = F.when(F.col("rare") != int(END), F.log10(count + PRIOR)).otherwise(0.0)
+    rare = (read.select("row", F.explode(F.arrays_zip("rare", "stored")).alias("r")).select("row", "r.*")
+            .join(model.words.withColumnRenamed("key", "rare"), "rare", "left").groupBy("row")
+            .agg(F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), F.count("n").alias("n_known"),
+                 F.sum(F.log10(alone)).alias("base"),
+                 F.sum(F.log10(F.least("stored", count) + PRIOR * alone) - before_next).alias("score")))
+    return (read.drop("rare", "stored").unionByName(rare).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                 F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))

@@ -78,8 +78,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     model, both learned from nine tenths of the ids."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 10) == 0
-    model, words, pairs = ngrams.train(docs.filter(~held_out))
-    return ngrams.score(docs, model, words, pairs).withColumns(
+    model = ngrams.train(docs.filter(~held_out))
+    return ngrams.score(docs, model).withColumns(
         {"held_out": held_out, "train_tokens": F.lit(model.vocabulary.tokens).cast("long")})
 
 

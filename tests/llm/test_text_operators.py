@@ -211,35 +211,48 @@ def test_repeated_passages_stay_once(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("bound", [ngrams.MAX_FILTER_BYTES, 0])
+@pytest.mark.parametrize("bound", [ngrams.MAX_FILTER_BYTES, 1500])
 def test_word_pair_scores(spark, bound):
-    texts = ODD_TEXTS + ["the cat sat on the mat", "the cat sat on the hat", "a cat sat on the mat", "new words only"]
+    texts = ODD_TEXTS + ["the cat sat on the mat", "the cat sat on the hat", "a cat sat on the mat", "new words only",
+                         "rare pair seen once", "once seen pair rare cat"]
     docs = documents(spark, texts)
-    model, words, pairs = ngrams.train(docs.filter("doc_id <> 14"), vocabulary_size=6, paired=4, max_filter_bytes=bound)
-    assert (model.filter is None) == (bound == 0)
-    rows = {r.doc_id: r for r in ngrams.score(docs, model, words, pairs).collect()}
+    model = ngrams.train(docs.filter("doc_id not in (14, 16)"), vocabulary_size=6, max_filter_bytes=bound)
+    assert (len(model.groups) > 1) == (bound == 1500)
+    rows = {r.doc_id: r for r in ngrams.score(docs, model).collect()}
     tokens = [(t or "").encode().lower().split() + [b""] for t in texts]
-    counts = collections.Counter(w for t in tokens[:14] for w in t)
+    learned = [t for i, t in enumerate(tokens) if i not in (14, 16)]
+    counts = collections.Counter(w for t in learned for w in t)
+    pairs = collections.Counter(p for t in learned for p in itertools.pairwise(t))
     total = sum(counts.values())
     assert model.vocabulary.tokens == total
     chance = lambda w: (counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))
-    top = sorted(counts, key=lambda w: (-counts[w], int(ngrams.token_keys([w.decode()])[0][0]) if w else 0))
+
+    def after(h, w):
+        stored = min(float(ngrams.count_of(ngrams.level_of(pairs[h, w]))), counts[h], counts[w])
+        return (stored + ngrams.PRIOR * chance(w)) / (counts[h] + ngrams.PRIOR)
+
+    assert len(rows) == len(texts)
     for i, own in enumerate(tokens):
         assert rows[i].n_tokens == len(own) and rows[i].n_known == sum(counts[w] > 0 for w in own)
         assert math.isclose(rows[i].base_score, sum(math.log10(chance(w)) for w in own), rel_tol=1e-9)
-        assert rows[i].score <= 0
-    assert rows[7].score > rows[7].base_score and top[0] in (b"a", b"b")
+        want = math.log10(chance(own[0])) + sum(math.log10(after(h, w)) for h, w in itertools.pairwise(own))
+        assert math.isclose(rows[i].score, want, rel_tol=1e-9) and rows[i].score <= 0
+    assert rows[7].score > rows[7].base_score and rows[15].score > rows[15].base_score
+    assert ngrams.score(docs.limit(0), ngrams.train(docs.limit(0))).count() == 0
 
 
-def test_filter_gives_every_count_back(spark):
+def test_filter_gives_every_count_back():
     levels = {i * 7919 << 32 | i: 1 + i % 9 for i in range(1, 4000)}
-    pairs = spark.createDataFrame(list(levels.items()), "pair long, level long")
-    found = ngrams.build_filter(pairs, sum(levels.values()))
-    got = found.level(np.array(list(levels)))
-    assert (got >= np.array(list(levels.values()))).all()
-    assert (got == np.array(list(levels.values()))).mean() > 0.97
+    pairs, stored = np.array(list(levels)), np.array(list(levels.values()))
+    segment = (ngrams._mixed(pairs) % np.uint64(3)).astype(int)
+    found = ngrams.CountFilter.of(3, 0, 2, {k: ngrams.fill_segment(pairs[segment == k], stored[segment == k]) for k in range(3)})
+    got = found.level(pairs)
+    assert (got >= stored).all()
+    assert (got == stored).mean() > 0.97
     absent = found.level(np.arange(10 ** 6, 10 ** 6 + 5000))
     assert (absent == 0).mean() > 0.97
+    counts = np.arange(1, 10 ** 5)
+    assert (np.abs(ngrams.count_of(ngrams.level_of(counts)) / counts - 1) <= 0.26).all()
 
 
 def test_quality_classifier_on_held_out_rows(spark):

@@ -241,6 +241,16 @@ def test_word_pair_scores(spark, bound):
     assert ngrams.score(docs.limit(0), ngrams.train(docs.limit(0))).count() == 0
 
 
+def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark):
+    choice = random.Random(8)
+    docs = documents(spark, [" ".join(f"w{choice.randrange(3000)}" for _ in range(400)) for _ in range(40)])
+    found = []
+    for bound in (ngrams.MAX_FILTER_BYTES, 8000):
+        model = ngrams.train(docs.filter("doc_id % 2 = 0"), max_filter_bytes=bound)
+        found.append({r.doc_id: r.score for r in ngrams.score(docs, model).collect()})
+    assert len(model.groups) > 1 and found[0] == pytest.approx(found[1], rel=1e-12)
+
+
 def test_filter_gives_every_count_back():
     levels = {i * 7919 << 32 | i: 1 + i % 9 for i in range(1, 4000)}
     pairs, stored = np.array(list(levels)), np.array(list(levels.values()))

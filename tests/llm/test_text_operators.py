@@ -211,6 +211,27 @@ def test_repeated_passages_stay_once(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_fifty_shared_words_are_found_wherever_they_begin(spark):
+    choice = random.Random(9)
+    some = lambda n, ends: " ".join(f"w{choice.randrange(10 ** 6)}" + "." * (choice.random() < ends) for _ in range(n))
+    texts, shared = [], []
+    for k in range(300):
+        shared.append(some(50, k % 3 * 0.06))
+        texts += [f"{some(30, 0.05)} {shared[-1]} {some(30, 0.05)}" for _ in range(2)]
+    rows = {r.doc_id: r for r in passages.remove_repeats(documents(spark, texts)).collect()}
+    for k, words in enumerate(shared):
+        assert rows[2 * k].text == texts[2 * k]
+        left = rows[2 * k + 1].text.split()
+        own = texts[2 * k + 1].split()
+        assert left[:30] == own[:30] and left[-30:] == own[-30:] and len(left) <= 60 + 2 * passages.WINDOW
+
+
+def test_three_short_sentences_stay_once(spark):
+    shared = "One bird. Two fish. Three cats."
+    rows = {r.doc_id: r.text for r in passages.remove_repeats(documents(spark, [f"Here. {shared} End.", f"There. {shared} Stop."])).collect()}
+    assert rows == {0: f"Here. {shared} End.", 1: "There. Stop."}
+
+
 @pytest.mark.parametrize("bound", [ngrams.MAX_FILTER_BYTES, 1500])
 def test_word_pair_scores(spark, bound):
     texts = ODD_TEXTS + ["the cat sat on the mat", "the cat sat on the hat", "a cat sat on the mat", "new words only",

@@ -42,7 +42,8 @@ def load_encoder(folder: str | None):
 
     The rank file and the ``tokenizers`` file hold the same vocabulary and
     give the same ids; the first is several times faster, but its splitter
-    fails on very long runs of white space, so texts with those use the other.
+    fails on very long runs of white space and it doesn't know the added tokens,
+    such as an end-of-text mark, so texts with either use the other.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -52,10 +53,10 @@ def load_encoder(folder: str | None):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     exact = Tokenizer.from_file(os.path.join(folder, TOKENIZER_NAME))
-    exact.encode_special_tokens = True
+    added = [token.content for token in exact.get_added_tokens_decoder().values()]
 
     def encode(text: str) -> list[int]:
-        if _LONG_SPACE.search(text):
+        if _LONG_SPACE.search(text) or any(token in text for token in added):
             return exact.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
     return encode

@@ -103,8 +103,8 @@ def test_packing_over_a_tree_of_groups_stays_near_one_group(spark):
 def test_fast_tokenizer_equals_the_exact_one():
     from tokenizers import Tokenizer
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_NAME))
-    exact.encode_special_tokens = True
     encode = packing.load_encoder(None)
+    assert exact.token_to_id("<|endoftext|>") in encode("one<|endoftext|>two")
     for text in [t or "" for t in ODD_TEXTS] + ["<|endoftext|> I'll", "a b\x85c 　 d", "١٢ 12½"]:
         assert encode(text) == exact.encode(text, add_special_tokens=False).ids
 

@@ -38,22 +38,28 @@ def tokenizer_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                block_chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut Arrow batches into runs of rows holding about ``block_chars``
-    characters (one row at least), so that the memory of vectorized text work
-    does not follow the batch size.  NULL texts come as empty strings."""
+def row_blocks(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array],
+               most: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose ``sizes`` add up to about
+    ``most`` (one row at least), so that memory does not follow the batch size."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(sizes(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(batch):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + block_chars)))
-            block = batch.slice(start, stop - start)
-            yield block, [t or "" for t in block.column(column).to_pylist()]
+            stop = max(start + 1, int(np.searchsorted(ends, before + most)))
+            yield batch.slice(start, stop - start)
             start = stop
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
+                block_chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Runs of rows holding about ``block_chars`` characters, with their texts.
+    NULL texts come as empty strings."""
+    for block in row_blocks(batches, lambda batch: pc.utf8_length(batch.column(column)), block_chars):
+        yield block, [t or "" for t in block.column(column).to_pylist()]
+
+
 def per_text(function: Callable[[str], object], kind: pa.DataType) -> Callable[[str], Column]:
     """``function`` of a text as a column function with results of type
     ``kind``.  NULL is passed as the empty string.  Only the text column goes to

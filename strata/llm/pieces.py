@@ -13,23 +13,22 @@ instead.
 
 from __future__ import annotations
 
-import collections
 import functools
 import heapq
-import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strata.llm.common import text_blocks, tokenizer_file
+from strata.llm.common import row_blocks, text_blocks, tokenizer_file
+from strata.llm.words import WordIds, windows
 
 MODEL_NAME = "piece_bpe_32k.model"
 MARK = "▁"
 LONG_WORD = 200
-MAX_KNOWN = 200_000  # words a worker remembers before it starts afresh
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _NO_PAIR = 1 << 30
 _SHIFT = 21  # ids and code points stay below 2 ** 21
@@ -94,14 +93,7 @@ class PieceModel:
         self.keys = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()], np.int64)
         self.merged = np.array([pairs[k][1] for k in self.keys.tolist()], np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start with no words seen.  A word's value is its place in the
-        arrays of ids; looking a new word up adds it."""
-        self.known: dict[str, int] = collections.defaultdict()
-        self.known.default_factory = self.known.__len__
-        self.known_ids = self.known_lengths = np.zeros(0, np.int64)
+        self.known = WordIds(self.merge_words)
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of each pair of symbols."""
@@ -196,26 +188,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each."""
-        if len(self.known) > MAX_KNOWN:
-            self._forget()
-        codes, counts, before = [], [], len(self.known)
-        for text in texts:
-            words = _WORDS.findall(MARK + text.replace(" ", MARK)) if text else []
-            codes += map(self.known.__getitem__, words)
-            counts.append(len(words))
-        if not codes:
-            return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
-        if len(self.known) > before:
-            new_ids, new_lengths = self.merge_words(list(itertools.islice(self.known, before, None)))
-            self.known_ids = np.concatenate([self.known_ids, new_ids])
-            self.known_lengths = np.concatenate([self.known_lengths, new_lengths])
-        codes, ids, lengths = np.array(codes), self.known_ids, self.known_lengths
-        starts = (np.cumsum(lengths) - lengths)[codes]
-        each = lengths[codes]
-        ends = np.cumsum(each)
-        out = ids[np.arange(ends[-1]) + np.repeat(starts - ends + each, each)]
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return out, np.diff(edges)
+        return self.known.encode(map(_word_lists, texts))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that form no character become U+FFFD each,
@@ -242,6 +215,14 @@ class PieceModel:
                 yield self.surface[i].decode()
 
 
+def _word_lists(text: str) -> Iterator[list[str]]:
+    """The words of a text, after the mark that stands before it."""
+    first = MARK
+    for window in windows(text) if text else ():
+        yield _WORDS.findall(first + window.replace(" ", MARK))
+        first = ""
+
+
 def _is_character(raw: bytes) -> bool:
     try:
         return len(raw.decode()) == 1
@@ -255,8 +236,9 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of each row's whole ``text``.
+def encode(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (array of int) of each row's whole ``text``, and
+    with ``decoded`` also the ``text`` that these ids give back.
 
     ``model`` is a path that every executor can open; without it the file
     ``piece_bpe_32k.model`` of the folder TOKENIZER_DIR is used.  NULL and
@@ -265,14 +247,16 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
     def run(batches):
         loaded = load_model(tokenizer_file(model, MODEL_NAME))
-        for block, texts in text_blocks(batches):
+        for block, texts in text_blocks(batches, block_chars=1_000_000):
             ids, counts = loaded.encode(texts)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.ListArray.from_arrays(offsets, ids.astype(np.int32))],
-                names=["doc_id", "ids"])
+            found = {"doc_id": block.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, ids)}
+            if decoded:
+                found["text"] = _texts(loaded, found["ids"])
+            yield pa.RecordBatch.from_pydict(found)
 
-    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    columns = "doc_id long, ids array<int>" + ", text string" * decoded
+    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, columns)
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -280,9 +264,12 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     no ids, or NULL, give the empty text."""
     def run(batches):
         loaded = load_model(tokenizer_file(model, MODEL_NAME))
-        for batch in batches:
-            texts = [loaded.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+        for block in row_blocks(batches, lambda batch: pc.list_value_length(batch.column("ids")), 500_000):
+            yield pa.RecordBatch.from_arrays([*block.columns, _texts(loaded, block.column("ids"))],
                                              names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def _texts(model: PieceModel, ids: pa.ListArray) -> pa.Array:
+    return pa.array((model.decode(i.as_py() or []) for i in ids), pa.string())

@@ -85,7 +85,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, as digests."""
-    both = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents")))
+    both = pieces.encode(read_table(spark, data_dir, "documents"), decoded=True)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))

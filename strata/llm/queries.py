@@ -6,8 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, ngrams, packing, passages, pieces, quality, simhash, urls, vectors, winnowing
+from strata.llm import (
+    language,
+    lexical,
+    ngrams,
+    packing,
+    passages,
+    pieces,
+    quality,
+    simhash,
+    urls,
+    vectors,
+    wavelet,
+    whitening,
+    winnowing,
+)
 from strata.llm.common import fold
+from strata.session import work_dir
 from strata.sources.tables import read_table
 
 # Host, path and verdict of each address rule.
@@ -89,3 +104,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as searchable token files, and what these hold."""
+    path = f"{work_dir(spark, 'tokens')}/shards"
+    wavelet.write_tokens(read_table(spark, data_dir, "documents"), path)
+    return wavelet.read_documents(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings, on a grid of 64 steps, whitened along their 32 main directions."""
+    return whitening.whiten(whitening.on_grid(read_table(spark, data_dir, "embeddings")), components=32)

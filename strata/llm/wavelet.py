@@ -12,7 +12,9 @@ reads one file's planes instead of all its tokens.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +29,10 @@ from strata.llm.common import text_blocks, tokenizer_file
 from strata.llm.words import WordIds, windows
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+# The parts into which the tokenizer splits a text, as its file gives them: English endings, letters, single
+# digits, other signs.  The classes are written out for lower-case Latin-1 text.
+_LETTER, _DIGIT, _SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{_LETTER}{_DIGIT}]+")
 END = 2
 SHARD_TOKENS = 1 << 23  # a shard ends with the document that reaches this
 _STEP = 512  # bits between two stored counts of ones
@@ -128,28 +134,52 @@ class WaveletMatrix:
         return found
 
 
+def _is_plain(text: str) -> bool:
+    """Whether ``text`` holds nothing but Latin-1 characters, for which the
+    split is sure to be the tokenizer's, and no added token."""
+    return len(text.encode("latin-1", "ignore")) == len(text) and "<|" not in text
+
+
+def text_parts(text: str) -> Iterator[list[str]]:
+    """A text in parts, which the tokenizer takes one by one, or whole words
+    where it is not plain."""
+    for window in windows(text):
+        if _is_plain(window):
+            yield _PARTS.findall(window.lower())
+        else:
+            words = window.replace("\n", " ").replace("\t", " ").split(" ")
+            yield list(itertools.chain.from_iterable(_PARTS.findall(w.lower()) if _is_plain(w) else [w] for w in words))
+
+
 @functools.lru_cache(maxsize=2)
-def load_words(path: str) -> WordIds:
-    """The ids of words by a tokenizer whose tokens hold no white space, one copy
-    per Python worker."""
+def load_parts(path: str) -> WordIds:
+    """The ids of ``text_parts`` by a lower-casing tokenizer that drops white
+    space and marks the last token of each part; one copy per Python worker.
+    All new plain parts go to it as one text, whose marks tell them apart."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-
-    def find(words):
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int64, lengths.sum()), lengths
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def ids_of(text):
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def find(parts):
+        plain = np.fromiter(map(_is_plain, parts), bool, len(parts))
+        ids = ids_of(" ".join(itertools.compress(parts, plain)))
+        odd = [ids_of(part) for part in itertools.compress(parts, ~plain)]
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[plain] = np.diff(np.flatnonzero(last[ids]), prepend=-1)
+        lengths[~plain] = [len(found) for found in odd]
+        both, from_plain = np.zeros(lengths.sum(), np.int64), np.repeat(plain, lengths)
+        both[from_plain], both[~from_plain] = ids, np.concatenate([ids[:0], *odd])
+        return both, lengths
 
     return WordIds(find)
 
 
-def _words(text: str) -> Iterator[list[str]]:
-    for window in windows(text):
-        yield window.replace("\n", " ").replace("\t", " ").split(" ")
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end: int = END,
                  shard_tokens: int = SHARD_TOKENS) -> None:
     """Write the token ids of every whole ``text``, each followed by ``end``, to
@@ -161,7 +191,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end:
     the order of the input.
     """
     def run(batches):
-        known, part, shard = load_words(tokenizer_file(tokenizer, TOKENIZER_NAME)), TaskContext.get().partitionId(), 0
+        known, part, shard = load_parts(tokenizer_file(tokenizer, TOKENIZER_NAME)), TaskContext.get().partitionId(), 0
         ids, ends, doc_ids, held = [], [], [], 0
 
         def row():
@@ -173,7 +203,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end:
         fields = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("tokens", pa.int64()), ("width", pa.int32()), ("planes", pa.binary()),
                             ("ones", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))])
         for block, texts in text_blocks(batches, block_chars=1_000_000):
-            found, counts = known.encode(map(_words, texts))
+            found, counts = known.encode(map(text_parts, texts))
             stops = np.cumsum(counts)
             ids.append(np.insert(found, stops, end).astype(np.uint32))
             ends.append(held + stops + np.arange(1, len(counts) + 1))

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-MOST_WORDS = 150_000  # remembered; a worker starts afresh beyond them
-MOST_IDS = 1_500_000
+MOST_WORDS = 400_000  # remembered; a worker starts afresh beyond them
+MOST_IDS = 3_000_000
 AT_ONCE = 200_000  # words looked up at once
 FOUND_AT_ONCE = 50_000  # new words
 WINDOW = 1 << 19  # characters of a long text split at once

@@ -27,6 +27,17 @@ def test_matrix_answers_like_an_array(size, most):
         assert matrix.count(number, size // 3, size // 2) == (numbers[size // 3:size // 2] == number).sum()
 
 
+def test_parts_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], wavelet.TOKENIZER_NAME)
+    tokenizer = Tokenizer.from_file(path)
+    texts = [f"ab{chr(a)}{chr(b)}cd {chr(b)}'s{chr(a)}" for a in range(256) for b in range(0, 256, 7)]
+    ids, counts = wavelet.load_parts(path).encode(map(wavelet.text_parts, texts))
+    library = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert counts.tolist() == [len(e.ids) for e in library]
+    assert ids.tolist() == [i for e in library for i in e.ids]
+
+
 def test_files_hold_the_ids_of_the_tokenizer(spark, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], wavelet.TOKENIZER_NAME))

@@ -20,13 +20,15 @@ import datetime as dt
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators import catalog, changes
+from strata.operators import changes
+from strata.sources.tables import read_stored
 
 _VERSIONS = ("version long, committed_at timestamp, operation string, key string, buckets int, "
              "row_schema string, parts map<int,string>")
@@ -51,21 +53,18 @@ class BucketTable:
         self.root = root.rstrip("/")
 
     def _versions(self) -> DataFrame:
-        return self.spark.read.schema(_VERSIONS).parquet(f"{self.root}/_versions")
+        return read_stored(self.spark, f"{self.root}/_versions", _VERSIONS)
 
     def _state(self, version: int | None = None):
         """The row of a version, of the latest one by default; None without one."""
-        try:
-            with catalog.muted_error_log():
-                rows = self._versions()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
+        rows = self._versions()
         if version is not None:
             rows = rows.filter(F.col("version") == version)
         return rows.orderBy(F.desc("version")).first()
 
+    def exists(self) -> bool:
+        return self._state() is not None
+
     def _record(self, version: int, operation: str, key: str, buckets: int, row_schema: str,
                 parts: dict[int, str], committed_at: dt.datetime | None) -> int:
         when = committed_at or dt.datetime.now(dt.timezone.utc)
@@ -154,6 +153,19 @@ class BucketTable:
         counts = MergeCounts(*[sum(r[c] for r in effects) for c in ("inserted", "updated", "unchanged")], len(touched))
         return counts, {n: sum(r[f"_{n}"] or 0 for r in effects) for n in measures}
 
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], operation: str = "rewrite") -> int:
+        """Replace the rows of all buckets that ``keys`` (a column) fall into by
+        what ``change`` makes of them, as the next version; returns how many
+        buckets that were.  ``change`` must leave rows in their bucket."""
+        state = self._state()
+        bucket = _bucket_of(state.key, state.buckets)
+        touched = [r[0] for r in keys.select(bucket).distinct().collect()]
+        parts = {b: path for b, path in state.parts.items() if b not in touched}
+        if touched:
+            parts |= self._write(change(self._read(state, touched)), bucket)
+        self._record(state.version + 1, operation, state.key, state.buckets, state.row_schema, parts, None)
+        return len(touched)
+
 
 def _bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

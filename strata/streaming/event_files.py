@@ -18,6 +18,8 @@ a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +61,17 @@ def ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, sche
         raise query.exception()
 
 
+def run_batches(spark: SparkSession, landing: str, checkpoint: str, schema: StructType,
+                take_in: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
+    """Hand every file in ``landing`` not handled yet to ``take_in``, batch by
+    batch.  A batch that was interrupted comes again under the same number."""
+    query = (_stream(spark, landing, schema, max_files_per_trigger).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(take_in).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
 def daily_counts(rows: DataFrame, ts: str = "event_time", kind: str = "event_type") -> DataFrame:
     """Events per UTC date and raw type, for a batch or a stream."""
     return rows.groupBy(utc_date(ts).alias("event_date"), F.col(kind)).agg(

@@ -17,7 +17,8 @@ training, a token w after h has the chance
     P(w) = (c(w) + 0.1) / (N + 0.1 * (V + 1)),
 
 where q is what the filter answers, but no more than either word's count.  The
-first token of a text has the chance P(w).
+first token of a text has the chance P(w).  Tokens that need the count of a word
+outside the vocabulary get it by the join, so scores don't depend on its size.
 
 The filter is cut into segments by the pairs' hashes.  A text's score is a sum
 over its tokens and each token needs one segment, so a filter too large for
@@ -33,7 +34,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,27 +47,56 @@ BITS_PER_ENTRY = 10
 SEGMENTS = 64  # at least
 SEGMENT_TOKENS = 2_000_000  # training tokens per segment, at most
 MAX_FILTER_BYTES = 64 << 20  # of one broadcast
-END = np.uint64(xxhash.xxh64_intdigest(b"")).view(np.int64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.uint64(0xD1342543DE82EF95)  # odd, so that it has an inverse
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BYTE_VALUES = np.random.default_rng(1).integers(1 << 63, 1 << 64, 256, np.uint64)
+_IN_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWEST = np.ceil(BASE ** np.arange(100))  # count of each level, from 1
 _MIDDLE = np.concatenate([[0], (_LOWEST[:-1] + _LOWEST[1:] - 1) / 2])
 
 
+def _mixed(pairs: np.ndarray) -> np.ndarray:
+    x = pairs.astype(np.uint64) * _MIX
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
 def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit keys of the distinct tokens, the place among them of each token
-    of all texts end to end, and the number of tokens of each text.  Tokens are the words between ASCII white space, with A to Z in
-    lower case, and one end."""
-    words: list[bytes] = []
-    counts = []
+    of all texts end to end, and the number of tokens of each text.  Tokens are
+    the words between ASCII white space, with A to Z in lower case, and one end.
+    """
+    runs, run, size = [], [], 0
     for text in texts:
-        found = text.encode().lower().split()
-        words += found
-        words.append(b"")
-        counts.append(len(found) + 1)
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    digest = xxhash.xxh64_intdigest
-    keys = np.array([digest(w) for w in distinct], np.uint64).view(np.int64)
-    return keys, codes, np.array(counts)
+        run.append(text)
+        size += len(text)
+        if size > 100_000:  # so that a run's arrays stay in the processor's cache
+            runs.append(_hashed_tokens(run))
+            run, size = [], 0
+    hashed, counts = (np.concatenate(c) for c in zip(*runs, _hashed_tokens(run)))
+    codes, keys = pd.factorize(hashed)
+    return keys, codes, counts
+
+
+def _hashed_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each token, and the number of tokens of each text.
+
+    A word's key is a polynomial of its bytes, taken from running sums over
+    all texts instead of word by word.  Ends are the byte 255, which UTF-8 never
+    holds.
+    """
+    flat = np.frombuffer(b"".join([b" %b \xff " % text.encode() for text in texts]).lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[flat])) + 1
+    starts, stops = edges[::2], edges[1::2]
+    powers = np.full(len(flat), _BASE)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[flat] * np.multiply.accumulate(powers))])
+    powers[:] = _BASE_INVERSE
+    hashed = (sums[stops] - sums[starts]) * np.multiply.accumulate(powers)[starts]
+    return _mixed(hashed).view(np.int64), np.diff(np.flatnonzero(flat[starts] == 255), prepend=-1)
+
+
+END = token_keys([""])[0][0]
 
 
 def _combined(blocks, names: list[str], most: int = 4_000_000):
@@ -93,7 +122,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         return keys, np.bincount(codes, minlength=len(keys))
 
     def run(batches):
-        yield from _combined((counts(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["key", "n"])
+        yield from _combined((counts(texts) for _, texts in text_blocks(batches, block_chars=2_000_000)), ["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -117,17 +146,6 @@ class Vocabulary:
     def size(self) -> float:
         return self.tokens + 0.1 * (self.distinct + 1)
 
-    @property
-    def most_outside(self) -> int:
-        """No token outside the vocabulary has a higher count."""
-        return int(self.counts.min()) if self.distinct > len(self.keys) else 0
-
-
-def _mixed(pairs: np.ndarray) -> np.ndarray:
-    x = pairs.astype(np.uint64) * _MIX
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """64-bit keys of pairs of tokens, from the tokens' keys."""
@@ -219,7 +237,7 @@ def build_filter(docs: DataFrame, segments: int) -> DataFrame:
         return distinct, np.bincount(turn, minlength=len(distinct))
 
     def run(batches):
-        for batch in _combined((pairs(texts) for _, texts in text_blocks(batches, block_chars=4_000_000)), ["pair", "n"]):
+        for batch in _combined((pairs(texts) for _, texts in text_blocks(batches, block_chars=2_000_000)), ["pair", "n"]):
             keys, counts = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
             segment = (_mixed(keys) % np.uint64(segments)).astype(np.int64)
             order = np.argsort(segment, kind="stable")
@@ -280,7 +298,7 @@ def _score_block(words: Vocabulary, pairs: CountFilter, texts: list[str]) -> dic
     places = words.places(keys)
     inside = places >= 0
     exact = np.where(inside, words.counts[places], 0) if len(words.counts) else np.zeros(len(keys), np.int64)
-    most = np.where(inside, exact, words.most_outside)
+    most = np.where(inside, exact, np.inf)
     at, turn, distinct = neighbours(keys, codes, counts)
     here = pairs.holds(distinct)
     found = np.zeros(len(distinct))
@@ -291,14 +309,20 @@ def _score_block(words: Vocabulary, pairs: CountFilter, texts: list[str]) -> dic
     # For a first word outside the vocabulary, this part comes with its count.
     before[at] = np.where(inside, np.log10(exact + PRIOR), 0.0)[codes[at - 1]]
     alone, known = ((exact + 0.1) / words.size)[codes], inside[codes]
+    bounded = np.ones(len(codes), bool)  # by the first word's count
+    bounded[at] = inside[codes[at - 1]] | (stored[at] == 0)
     total = lambda values: np.add.reduceat(np.where(mine, values, 0), starts)
-    rare = np.flatnonzero(mine & ~known)
-    split = lambda values: pa.ListArray.from_arrays(
-        np.concatenate([[0], np.searchsorted(rare, ends)]).astype(np.int32), pa.array(values))
+    open_at = np.flatnonzero(mine & ~(known & bounded))
+    second, first = ~known[open_at], ~bounded[open_at]
+    split = lambda values, missing=None: pa.ListArray.from_arrays(
+        np.concatenate([[0], np.searchsorted(open_at, ends)]).astype(np.int32), pa.array(values, mask=missing))
     return {"n_tokens": total(1), "n_known": total(known.astype(np.int64)),
             "base": total(np.where(known, np.log10(alone), 0.0)),
-            "score": total(np.where(known, np.log10(stored + PRIOR * alone), 0.0) - before),
-            "rare": split(keys[codes[rare]]), "stored": split(stored[rare])}
+            "score": total(np.where(known & bounded, np.log10(stored + PRIOR * alone), 0.0) - before),
+            # The words to look up: the token's own, then the one before it, or either alone.
+            "rare": split(np.where(second, keys[codes[open_at]], keys[codes[open_at - 1]])),
+            "also": split(keys[codes[open_at - 1]], ~(first & second)),
+            "alone": split(alone[open_at], second), "stored": split(stored[open_at])}
 
 
 def _pass(docs: DataFrame, model: PairModel, first: int, last: int) -> DataFrame:
@@ -306,15 +330,18 @@ def _pass(docs: DataFrame, model: PairModel, first: int, last: int) -> DataFrame
     filled = model.filled.filter(F.col("segment").between(first, last)).toArrow()
     pairs = CountFilter.of(model.segments, first, last, dict(zip(filled["segment"].to_pylist(), filled["bits"].to_pylist())))
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, pairs))
-    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "stored"]
+    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "also", "alone", "stored"]
 
     def run(batches):
-        for block, texts in text_blocks(batches, block_chars=4_000_000):
+        for block, texts in text_blocks(batches, block_chars=2_000_000):
             found = {"row": block.column("row"), "doc_id": block.column("doc_id"), **_score_block(*shared.value, texts)}
             yield pa.RecordBatch.from_arrays([pa.array(found[n]) for n in names], names=names)
 
-    return staged(docs.mapInArrow(run, "row long, doc_id long, n_tokens long, n_known long, base double, score double, "
-                                       "rare array<long>, stored array<double>"), "text-scores")
+    try:
+        return staged(docs.mapInArrow(run, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, "
+                                           "also array<long>, alone array<double>, stored array<double>"), "text-scores")
+    finally:
+        shared.destroy()
 
 
 def score(docs: DataFrame, model: PairModel) -> DataFrame:
@@ -329,14 +356,18 @@ def score(docs: DataFrame, model: PairModel) -> DataFrame:
     if len(model.groups) > 1:
         rows = staged(rows, "numbered-texts")
     read = functools.reduce(DataFrame.unionByName, [_pass(rows, model, *group) for group in model.groups])
+    words = model.words.withColumnRenamed("key", "rare")
     count = F.coalesce("n", F.lit(0))
-    alone = (count + 0.1) / model.vocabulary.size
-    before_next = F.when(F.col("rare") != int(END), F.log10(count + PRIOR)).otherwise(0.0)
-    rare = (read.select("row", F.explode(F.arrays_zip("rare", "stored")).alias("r")).select("row", "r.*")
-            .join(model.words.withColumnRenamed("key", "rare"), "rare", "left").groupBy("row")
-            .agg(F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), F.count("n").alias("n_known"),
-                 F.sum(F.log10(alone)).alias("base"),
+    parts = read.select("row", F.explode(F.arrays_zip("rare", "also", "alone", "stored")).alias("r")).select("row", "r.*")
+    # Where both words are outside the vocabulary, the first one's count comes first.
+    both = (parts.filter("also is not null").join(words.withColumnRenamed("rare", "also"), "also", "left")
+            .select("row", "rare", "alone", F.least("stored", count).alias("stored")))
+    own, alone = F.col("alone").isNull(), F.coalesce("alone", (count + 0.1) / model.vocabulary.size)
+    before_next = F.when(own & (F.col("rare") != int(END)), F.log10(count + PRIOR)).otherwise(0.0)
+    rare = (parts.filter("also is null").drop("also").select(both.columns).union(both).join(words, "rare", "left").groupBy("row")
+            .agg(F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), F.count(F.when(own, F.col("n"))).alias("n_known"),
+                 F.sum(F.when(own, F.log10(alone)).otherwise(0.0)).alias("base"),
                  F.sum(F.log10(F.least("stored", count) + PRIOR * alone) - before_next).alias("score")))
-    return (read.drop("rare", "stored").unionByName(rare).groupBy("row")
+    return (read.drop("rare", "also", "alone", "stored").unionByName(rare).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                  F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))

@@ -272,6 +272,30 @@ def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark):
     assert len(model.groups) > 1 and found[0] == pytest.approx(found[1], rel=1e-12)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_vocabulary(spark):
+    choice = random.Random(9)
+    docs = documents(spark, [" ".join(f"w{int(choice.paretovariate(0.6))}" for _ in range(200)) for _ in range(60)])
+    for bound in (ngrams.MAX_FILTER_BYTES, 2000):
+        found = []
+        for size in (0, 5, 300, ngrams.VOCABULARY):
+            model = ngrams.train(docs.filter("doc_id % 2 = 0"), vocabulary_size=size, max_filter_bytes=bound)
+            found.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in ngrams.score(docs, model).collect()})
+        for other in found[:-1]:
+            assert all(other[i] == pytest.approx(found[-1][i], rel=1e-9) for i in range(60))
+
+
+def test_word_keys_stand_for_words():
+    texts = ["The the THE\x0bcat\x1ccat é É \xa0", "", None or "", "t he th e", "\x00 \x00\x00", "the"]
+    keys, codes, counts = ngrams.token_keys(texts)
+    words = [w for t in texts for w in [*t.encode().lower().split(), None]]
+    assert len(keys) == len(set(words)) and counts.tolist() == [len(t.encode().split()) + 1 for t in texts]
+    assert len({(w, keys[c]) for w, c in zip(words, codes)}) == len(keys)
+    again, places, _ = ngrams.token_keys(["x" * 999 + " the"])
+    assert again[places[1]] == keys[codes[0]]
+    many = ngrams.token_keys([" ".join(map(str, range(300_000)))])[0]
+    assert len(set(many.tolist())) == 300_001
+
+
 def test_filter_gives_every_count_back():
     levels = {i * 7919 << 32 | i: 1 + i % 9 for i in range(1, 4000)}
     pairs, stored = np.array(list(levels)), np.array(list(levels.values()))

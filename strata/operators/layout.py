@@ -10,7 +10,7 @@ from __future__ import annotations
 import contextlib
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,39 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], cluster_b
        .parquet(path))
 
 
+def z_order(df: DataFrame, keys: list[str], bits: int = 6) -> Column:
+    """A number whose order keeps rows near each other that are near in all of
+    ``keys`` (numeric).
+
+    Each key is cut into ``2 ** bits`` ranges of about equal row counts, and
+    the bits of the ranges' numbers alternate, the highest first, so no key
+    leads.  NULL counts as the lowest value.
+    """
+    steps = 1 << bits
+    bounds = df.approxQuantile(keys, [i / steps for i in range(1, steps)], 0.25 / steps)
+
+    def rank(key: str, of_key: list[float]) -> Column:
+        """How many bounds lie below; a frequent value that spans several ranges has the first one's."""
+        below = F.filter(F.array(*map(F.lit, of_key)).cast("array<double>"), lambda b: b < F.col(key))
+        return F.when(F.col(key).isNull(), 0).otherwise(F.size(below))
+
+    ranks = [rank(*pair) for pair in zip(keys, bounds)]
+    z = F.lit(0).cast("long")
+    for bit in reversed(range(bits)):
+        for rank in ranks:
+            z = F.shiftleft(z, 1).bitwiseOR(F.shiftright(rank, bit).bitwiseAND(1).cast("long"))
+    return z
+
+
+def write_z_ordered(df: DataFrame, path: str, keys: list[str], num_files: int) -> None:
+    """Write ``df`` in about ``num_files`` files that each cover a small range
+    of every one of ``keys``, so that a lookup by any of them skips most files
+    by their Parquet statistics."""
+    order = ["_z", *keys]
+    (df.withColumn("_z", z_order(df, keys)).repartitionByRange(num_files, *order)
+     .sortWithinPartitions(*order).drop("_z").write.mode("errorifexists").parquet(path))
+
+
 def rows_per_file(df: DataFrame, target_bytes: int) -> int:
     """How many rows make a file of ``target_bytes``, by the size of the files
     that ``df`` is read from; 0, for no limit, if there are none."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import cents, delivery_date, utc_date
+from strata.operators import layout
 from strata.plans import shop_events, shop_marts
 from strata.session import work_dir
 from strata.sources.tables import read_stored
@@ -78,8 +79,20 @@ def shop_late_files_refresh(spark: SparkSession, data_dir: str, root: str | None
     return late_changes(spark, root)
 
 
+def shop_events_two_key_layout(spark: SparkSession, data_dir: str, root: str | None = None, rows_per_file: int = 2_000_000) -> DataFrame:
+    """The event table clustered by shopper and product alike, read back: the
+    events of either one lie in few of its files (16 at least)."""
+    events = shop_events.events(spark, data_dir)
+    path = f"{root or work_dir(spark, 'shop_layout')}/shop_event"
+    layout.write_z_ordered(events, path, ["user_id", "product_id"], max(16, events.count() // rows_per_file))
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------- reference SQL
 
+SHOP_EVENTS_TWO_KEY_LAYOUT_SQL = f"""SELECT event_time AT TIME ZONE 'UTC' AS event_time,
+       {", ".join(c for c in shop_events.EVENT_COLUMNS if c != "event_time")} FROM shop_event"""
+
 _IDENTITY = ", ".join(shop_events.IDENTITY)
 
 SHOP_LATE_FILES_REFRESH_SQL = f"""WITH

@@ -81,3 +81,28 @@ def test_refresh_in_any_steps_gives_one_result(spark, scratch):
     steps = shop_days.shop_late_files_refresh(spark, data_dir, f"{scratch}/steps", dates_per_run=20)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, steps.collect()))
     assert shop_events.events(spark, data_dir).select(*shop_events.IDENTITY).distinct().count() == spark.read.parquet(f"{scratch}/steps/silver").count()
+
+
+@pytest.mark.parametrize("files", [16, 40])
+def test_either_key_skips_most_files(spark, scratch, files):
+    from pyspark.sql import functions as F
+
+    from strata.operators.layout import write_z_ordered
+
+    from .conftest import data_root
+    events = shop_events.events(spark, f"{data_root()}/sf0.01")
+    write_z_ordered(events, f"{scratch}/clustered", ["user_id", "product_id"], files)
+    stored = spark.read.parquet(f"{scratch}/clustered").groupBy(F.input_file_name().alias("file"))
+    for key in ("user_id", "product_id"):
+        ranges = stored.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+        values = [r[0] for r in events.select(key).distinct().collect()]
+        opened = [sum(r.low <= v <= r.high for r in ranges) for v in values]
+        assert len(ranges) >= 16
+        assert sum(o < len(ranges) / 2 for o in opened) > 0.8 * len(values)
+
+
+def test_z_order_of_missing_and_equal_keys(spark):
+    from strata.operators.layout import z_order
+    for rows in ([], [(None, None), (None, 3)], [(1, 1)] * 20 + [(None, 2)]):
+        df = spark.createDataFrame(rows, "a long, b long")
+        assert df.select(z_order(df, ["a", "b"])).count() == len(rows)

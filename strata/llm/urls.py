@@ -19,7 +19,7 @@ Rule = tuple[str, str, str]  # host, path and verdict
 
 _SHAPE = ["url_length", "path_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy",
           "parameters", "hyphens", "secure"]
-_SUFFIX = ["suffix_rows", "suffix_blocked", "site_rows", "site_blocked"]
+_SUFFIX = ["suffix_urls", "suffix_blocked", "site_urls"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -66,19 +66,20 @@ def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def _site_statistics(rows: DataFrame) -> DataFrame:
-    """Per site (the last two labels of a host): the number of its rows and the
-    share that rules block of those they decide, and the same for its suffix
-    (the last label).  Shares start from one row of each verdict."""
-    sums = [F.sum("rows").alias("rows"), F.sum("decided").alias("decided"), F.sum("blocked").alias("blocked")]
-    blocked = (F.col("blocked") + 1) / (F.col("decided") + 2)
-    sites = (rows.select("site", F.lit(1).alias("rows"), F.col("fit").isNotNull().cast("int").alias("decided"),
-                         F.coalesce(F.col("fit.verdict") == BLOCK, F.lit(False)).cast("int").alias("blocked"))
+def _site_statistics(addresses: DataFrame) -> DataFrame:
+    """Per site (the last two labels of a host) and per suffix (the last label),
+    the number of distinct addresses; and the share that rules block of those
+    they decide on the suffix's other sites, starting from one of each verdict.
+    A site's own verdicts are what the trees must tell, so they are left out."""
+    sums = [F.sum("urls").alias("urls"), F.sum("decided").alias("decided"), F.sum("blocked").alias("blocked")]
+    sites = (addresses.select("site", F.lit(1).alias("urls"), F.col("fit").isNotNull().cast("int").alias("decided"),
+                              F.coalesce(F.col("fit.verdict") == BLOCK, F.lit(False)).cast("int").alias("blocked"))
              .groupBy("site").agg(*sums).withColumn("suffix", F.substring_index("site", ".", -1)))
-    suffixes = sites.groupBy("suffix").agg(*sums).select(
-        "suffix", F.col("rows").alias("suffix_rows"), blocked.alias("suffix_blocked"))
-    return sites.select("suffix", "site", F.col("rows").alias("site_rows"), blocked.alias("site_blocked")).join(
-        suffixes, "suffix").drop("suffix")
+    suffixes = sites.groupBy("suffix").agg(*sums).alias("all")
+    others = lambda c: F.col(f"all.{c}") - F.col(f"own.{c}")
+    return sites.alias("own").join(suffixes, "suffix").select(
+        "site", F.col("all.urls").alias("suffix_urls"), ((others("blocked") + 1) / (others("decided") + 2)).alias("suffix_blocked"),
+        F.col("own.urls").alias("site_urls"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], sample_rows: int = 20_000, trees: int = 10, depth: int = 4,
@@ -88,8 +89,8 @@ def judge(pages: DataFrame, rules: list[Rule], sample_rows: int = 20_000, trees:
 
     ``rule`` is the longest of ``rules`` (host, path, verdict) that fits, with
     its verdict.  Where none fits, ``rule`` is NULL and boosted trees decide,
-    fitted on at most ``sample_rows`` addresses that rules decided, picked by
-    hash.  If those all have one verdict, it holds for every row; without any,
+    fitted on at most ``sample_rows`` distinct addresses that rules decided, picked
+    by hash, half of them for each verdict.  If those all have one verdict, it holds for every row; without any,
     every row is allowed.  Repeated rows give repeated results.
     """
     url = F.coalesce("url", F.lit(""))
@@ -97,19 +98,26 @@ def judge(pages: DataFrame, rules: list[Rule], sample_rows: int = 20_000, trees:
     rows = (pages.select("page_id", url.alias("url")).withColumns({"host": host, "path": path})
             .withColumns({"fit": fitting_rule(F.col("host"), F.col("path"), rules),
                           "site": F.substring_index("host", ".", -2)}))
+    # However often an address occurs, it counts once for what the trees learn.
+    addresses = rows.select("url", "host", "path", "fit", "site").dropDuplicates(["url"])
+    sites = staged(_site_statistics(addresses), "site-statistics")
     shape = _lexical(F.col("url"), F.col("host"), F.col("path"))
-    described = (rows.join(_site_statistics(rows), "site", "left")
-                 .withColumns({name: shape[name].cast("double") for name in _SHAPE}).na.fill(0.0, _SHAPE + _SUFFIX))
+
+    def describe(some: DataFrame) -> DataFrame:
+        return (some.join(sites, "site", "left")
+                .withColumns({name: shape[name].cast("double") for name in _SHAPE}).na.fill(0.0, _SHAPE + _SUFFIX))
+
     features = VectorAssembler(inputCols=_SHAPE + _SUFFIX, outputCol="features")
-    decided = (described.filter("fit is not null").orderBy(F.xxhash64("url"), "url").limit(sample_rows)
-               .select((F.col("fit.verdict") == BLOCK).cast("double").alias("label"), *_SHAPE, *_SUFFIX))
+    of_verdict = [addresses.filter(F.col("fit.verdict") == v).orderBy(F.xxhash64("url"), "url").limit(sample_rows // 2) for v in (ALLOW, BLOCK)]
+    decided = describe(of_verdict[0].union(of_verdict[1])).select(
+        (F.col("fit.verdict") == BLOCK).cast("double").alias("label"), *_SHAPE, *_SUFFIX)
     decided = staged(decided, "decided-urls")
     labels = {r.label for r in decided.select("label").distinct().collect()}
     if len(labels) == 2:
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(features.transform(decided))
-        judged = model.transform(features.transform(described))
+        judged = model.transform(features.transform(describe(rows)))
     else:
-        judged = described.withColumn("prediction", F.lit(labels.pop() if labels else 0.0))
+        judged = rows.withColumn("prediction", F.lit(labels.pop() if labels else 0.0))
     guess = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", guess).alias("verdict"))

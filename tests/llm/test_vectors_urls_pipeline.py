@@ -116,3 +116,15 @@ def test_pipeline_stages_keep_the_columns(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_one_frequent_address_does_not_decide_for_all(spark):
+    rules = [("good.example", "/", urls.ALLOW), ("bad.example", "/", urls.BLOCK)]
+    good = [f"https://good.example/story-{i}" for i in range(60)]
+    bad = [f"http://bad.example/x?id={i * 7919}&s={i}&ref=00{i}" for i in range(60)]
+    new = [f"https://other{i}.test/story-{i}" for i in range(20)] + [f"http://more{i}.test/x?id={i * 7907}&s={i}&ref=00{i}" for i in range(20)]
+    pages = lambda rows: spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    verdicts = lambda rows: {r.page_id: r.verdict for r in urls.judge(pages(rows), rules, sample_rows=100).collect() if r.page_id < 40}
+    found = verdicts(new + good + bad)
+    assert found == verdicts(new + good + bad + bad[:1] * 3000)
+    assert sum(found[i] == (urls.ALLOW if i < 20 else urls.BLOCK) for i in range(40)) >= 36

@@ -10,10 +10,22 @@ import argparse
 import inspect
 import sys
 
-from strata.plans import members, people, people_versions, shop_events, shop_marts, shoppers
+from strata.plans import (
+    deliveries,
+    members,
+    people,
+    people_matching,
+    people_merges,
+    people_versions,
+    shop_days,
+    shop_events,
+    shop_marts,
+    shoppers,
+)
 from strata.session import build_session
 
-MODULES = (people, people_versions, shop_events, shop_marts, members, shoppers)
+MODULES = (people, people_matching, people_merges, people_versions, shop_days, shop_events, shop_marts, members, shoppers,
+           deliveries)
 
 
 def jobs() -> dict:

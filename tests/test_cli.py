@@ -11,6 +11,7 @@ def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "people_layers_refresh" in names and "user_spend_rank" in names
+    assert {"people_daily_merges", "people_match_persons", "shop_late_files_refresh", "keyed_tables_publish"} <= set(names)
     assert set(names) == set(jobs())
 
 

@@ -9,7 +9,8 @@ For each language the log-chances of three witnesses are added up:
   that of its site, that towards that of its address suffix, and that towards
   the whole corpus.
 
-Models and shares are grouped sums over the whole corpus.  A host with few
+The languages are those that the labelled texts declare.  Models and shares are
+grouped sums over the whole corpus.  A host with few
 rows leans on its site and suffix, and one with many speaks for itself.
 """
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from strata.llm.common import per_text, staged, text_blocks
 
 BUCKETS = 1 << 15
-LANGUAGES = ("en", "de", "fr", "es")
 UNKNOWN = "und"
 
 
@@ -49,29 +49,52 @@ class TextModel:
     languages: tuple[str, ...]
     chances: np.ndarray
 
-    def log_chances(self, text: str) -> list[float] | None:
+    def log_chances(self, text: str) -> np.ndarray | None:
         """Average log-chance per trigram under each language, less that of a
         uniform draw; None for a text without letters."""
         found = trigrams(text)
         if not len(found):
             return None
-        return (self.chances[:, found].mean(1) + math.log(BUCKETS)).tolist()
+        buckets, times = np.unique(found, return_counts=True)
+        return self.chances[:, buckets] @ times / len(found) + math.log(BUCKETS)
+
+    def evidence(self, text: str, strength: float) -> dict | None:
+        """The text's ``fits`` to the languages, and the ``belief`` in each
+        language that they alone support, in parts of one."""
+        fits = self.log_chances(text)
+        if fits is None:
+            return None
+        belief = np.exp(strength * (fits - fits.max()))
+        return {"fits": fits.tolist(), "belief": (belief / belief.sum()).tolist()}
+
 
+def declared_languages(labelled: DataFrame, min_texts: int = 10) -> tuple[str, ...]:
+    """The languages that at least ``min_texts`` rows of ``labelled`` declare in
+    ``lang``, in lower case and sorted.  Fewer texts, as mistyped labels have,
+    make no model of a language."""
+    found = (labelled.groupBy(F.lower(F.trim("lang")).alias("lang")).count()
+             .filter((F.col("count") >= min_texts) & ~F.col("lang").isin("", UNKNOWN)))
+    return tuple(sorted(row.lang for row in found.collect()))
 
-def train_text_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> TextModel:
+
+def train_text_model(labelled: DataFrame, languages: tuple[str, ...] | None = None) -> TextModel:
     """Count the trigrams of every row of ``labelled`` (``text``, ``lang``) in
-    one of ``languages``.  Each task sends at most one count per language and
-    bucket, and the sums have that size too."""
+    one of ``languages``; by default, in all that ``declared_languages`` finds.
+    Each task sends at most one count per language and bucket, and the sums
+    have that size too.  Rows of other languages or none are left out."""
+    languages = declared_languages(labelled) if languages is None else languages
+    place = {language: k for k, language in enumerate(languages)}
+
     def run(batches):
         counts = np.zeros((len(languages), BUCKETS), np.int64)
         for block, texts in text_blocks(batches):
             for lang, text in zip(block.column("lang").to_pylist(), texts):
-                counts[languages.index(lang)] += np.bincount(trigrams(text), minlength=BUCKETS)
+                counts[place[lang]] += np.bincount(trigrams(text), minlength=BUCKETS)
         which, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(bucket), pa.array(counts[which, bucket])],
                                          names=["which", "bucket", "n"])
 
-    rows = (labelled.filter(F.col("lang").isin(*languages)).select("lang", "text")
+    rows = (labelled.select(F.lower(F.trim("lang")).alias("lang"), "text").filter(F.col("lang").isin(*languages))
             .mapInArrow(run, "which long, bucket long, n long")
             .groupBy("which", "bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.full((len(languages), BUCKETS), 0.5)
@@ -83,20 +106,17 @@ def _shares(counts: DataFrame, keys: list[str], above: DataFrame | None, size: i
     """``keys`` and ``share`` (an array, a language each): the rows' languages
     per key, as if ``weight`` more rows had the shares ``above``, which is
     keyed by all but the last of ``keys``."""
-    sums = counts.groupBy(*keys).agg(*[F.sum(F.col("belief")[k]).alias(f"n{k}") for k in range(size)])
-    total = sum((F.col(f"n{k}") for k in range(size)), F.lit(0.0))
+    sums = counts.groupBy(*keys).agg(_sums(size), F.sum("n").alias("n"))
     if above is None:
-        return sums.select(*keys, F.array(*[(F.col(f"n{k}") + 1) / (total + size) for k in range(size)]).alias("share"))
+        return sums.select(*keys, F.transform("belief", lambda b: (b + 1) / (F.col("n") + size)).alias("share"))
     joined = sums.join(above.withColumnRenamed("share", "wider"), keys[:-1])
-    return joined.select(*keys, F.array(*[(F.col(f"n{k}") + weight * F.col("wider")[k]) / (total + weight)
-                                          for k in range(size)]).alias("share"))
+    return joined.select(*keys, F.zip_with(
+        "belief", "wider", lambda b, wider: (b + weight * wider) / (F.col("n") + weight)).alias("share"))
 
 
-def _softmax(logs: list[Column]) -> Column:
-    top = F.greatest(*logs)
-    parts = [F.exp(x - top) for x in logs]
-    total = sum(parts[1:], parts[0])
-    return F.array(*[x / total for x in parts])
+def _sums(size: int) -> Column:
+    """The sums of the ``belief`` arrays, place by place."""
+    return F.array(*[F.coalesce(F.sum(F.col("belief")[k]), F.lit(0.0)) for k in range(size)]).alias("belief")
 
 
 def identify(rows: DataFrame, model: TextModel, trust: float = 0.9, weight: float = 20.0,
@@ -109,42 +129,48 @@ def identify(rows: DataFrame, model: TextModel, trust: float = 0.9, weight: floa
     average logarithm by which the text's trigrams are likelier in that
     language than by uniform chance, or NULL for a text without letters, which
     the other evidence decides.  A text with a fit under ``least_fit`` is in no
-    language of the model: ``und``, with probability 0.
+    language of the model: ``und``, with probability 0.  So is every text if the
+    model has no languages.
 
     ``trust`` is how often a declaration is right, ``weight`` how many rows a
     wider share counts for, and ``strength`` as how many independent trigrams
     a text counts.
     """
     languages, size = model.languages, len(model.languages)
+    if not size:
+        return rows.select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"),
+                           F.lit(None).cast("double").alias("fit"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    fits_of = per_text(lambda text: shared.value.log_chances(text), pa.list_(pa.float64()))
+    numbers = pa.list_(pa.float64())
+    evidence = per_text(lambda text: shared.value.evidence(text, strength),
+                        pa.struct([("fits", numbers), ("belief", numbers)]))
     read = staged(rows.select("id", F.lower("declared").alias("declared"), F.lower(F.coalesce("host", F.lit(""))).alias("host"),
-                              fits_of("text").alias("fits")), "text-fits")
-    by_text = [strength * F.col("fits")[k] for k in range(size)]
-    counts = (read.withColumns({
+                              evidence("text").alias("found")).select("id", "declared", "host", "found.*"), "text-fits")
+    counts = staged(read.withColumns({
         "all": F.lit(0), "suffix": F.substring_index("host", ".", -1), "site": F.substring_index("host", ".", -2)})
-        .groupBy("all", "suffix", "site", "host")
-        .agg(F.array(*[F.coalesce(F.sum(_softmax(by_text)[k]), F.lit(0.0)) for k in range(size)]).alias("belief")))
-    counts = staged(counts, "host-beliefs")
+        .groupBy("all", "suffix", "site", "host").agg(_sums(size), F.count("belief").alias("n")), "host-beliefs")
     shares, keys = None, []
     for key in ("all", "suffix", "site", "host"):
         keys.append(key)
         shares = _shares(counts, keys, shares, size, weight)
-    known = F.col("declared").isin(*languages)
-    logs = []
-    for k, language in enumerate(languages):
-        said = F.when(known, F.when(F.col("declared") == language, math.log(trust))
-                      .otherwise(math.log((1 - trust) / max(1, size - 1)))).otherwise(0.0)
-        logs.append(F.coalesce(by_text[k], F.lit(0.0)) + said
-                    + F.log(F.coalesce(F.col("share")[k], F.lit(1 / size))))
-    judged = (read.join(shares.select("host", "share"), "host", "left").withColumn("chances", _softmax(logs))
-              .withColumn("best", F.array_position("chances", F.array_max("chances")).cast("int")))
-    fit = F.element_at("fits", F.col("best"))
+    # Stored first, so that the join can split a host with very many rows.
+    shares = staged(shares.select("host", "share"), "host-shares")
+    names = F.array(*map(F.lit, languages))
+    right, wrong = math.log(trust), math.log((1 - trust) / max(1, size - 1))
+
+    def log_chance(share: Column, k: Column) -> Column:
+        said = F.when(F.col("declared") == F.get(names, k), right).when(F.col("declared").isin(*languages), wrong).otherwise(0.0)
+        return F.log(share) + F.coalesce(strength * F.get("fits", k), F.lit(0.0)) + said
+
+    logs = F.transform("share", log_chance)
+    judged = (read.join(shares, "host").withColumn("logs", logs).withColumn("top", F.array_max("logs"))
+              .withColumn("best", F.array_position("logs", F.col("top")).cast("int") - 1))
+    fit = F.get("fits", F.col("best"))
     foreign = F.coalesce(fit < least_fit, F.lit(False))
-    return judged.select(
-        "id", F.when(foreign, UNKNOWN).otherwise(F.element_at(F.array(*map(F.lit, languages)), F.col("best"))).alias("language"),
-        F.when(foreign, 0.0).otherwise(F.array_max("chances")).alias("probability"), fit.alias("fit"))
+    others = F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
+    return judged.select("id", F.when(foreign, UNKNOWN).otherwise(F.get(names, F.col("best"))).alias("language"),
+                         F.when(foreign, 0.0).otherwise(1 / others).alias("probability"), fit.alias("fit"))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

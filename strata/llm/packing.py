@@ -159,7 +159,8 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 200_000, fan_in: in
     """
     pieces = staged(pieces, "pieces")
     groups = max(1, math.ceil(pieces.count() / group_rows))
-    spread = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    # By the row's own number, as any number of rows may be equal.
+    spread = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
     rows = (pieces.withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumns({"offset": F.lit(0).cast("long"), "grp": spread, "open": F.lit(True)}))
     ended, level = [], 0

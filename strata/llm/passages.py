@@ -135,8 +135,9 @@ def remove_repeats(docs: DataFrame, span: int = 3, min_words: int = 25) -> DataF
     """
     found = staged(spans(docs, span), "spans")
     place = F.struct("doc_id", "first")
-    repeated = (found.groupBy("span").agg(F.count("*").alias("times"), F.min(place).alias("origin"))
-                .filter("times > 1").select("span", "origin"))
+    # Stored first, so that the join can split a span that very many texts share.
+    repeated = staged(found.groupBy("span").agg(F.count("*").alias("times"), F.min(place).alias("origin"))
+                      .filter("times > 1").select("span", "origin"), "repeated-spans")
     key, runs, removed = (free_name(docs, n) for n in ("repeat_doc_id", "repeat_runs", "n_removed"))
     marked = (found.join(repeated, "span").filter(place != F.col("origin"))
               .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("first").alias(runs)))

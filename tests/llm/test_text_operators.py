@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import language, ngrams, packing, passages, pieces, quality, simhash, winnowing
 from strata.llm.components import components
@@ -211,6 +212,35 @@ def test_repeated_passages_stay_once(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_repeats_against_brute_force(spark):
+    """Short sentences from a small stock, so that runs of three repeat often:
+    of each run all but the first go, and nothing else does."""
+    choice = random.Random(11)
+    stock = [f"{a} {b} here." for a in ("one", "two", "red", "old") for b in ("cat", "dog", "sun")]
+    texts = [[choice.choice(stock) for _ in range(choice.randrange(9))] for _ in range(120)] + [stock[:5]] * 40
+    seen, want = set(), {}
+    for doc_id, said in enumerate(texts):
+        gone = set()
+        for k in range(len(said) - 2):
+            if tuple(said[k:k + 3]) in seen:
+                gone |= {k, k + 1, k + 2}
+            seen.add(tuple(said[k:k + 3]))
+        want[doc_id] = ([s for k, s in enumerate(said) if k not in gone], len(gone))
+    docs = spark.createDataFrame([(i, " ".join(said)) for i, said in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in passages.remove_repeats(docs.repartition(5)).collect()}
+    assert {i: (text.split(), n) for i, (text, n) in found.items()} == {
+        i: (" ".join(said).split(), n) for i, (said, n) in want.items()}
+
+
+def test_equal_rows_are_packed_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("7L AS doc_id", "0 AS piece", "0L AS start", "30L AS length", "1L AS ids_crc32")
+    found = packing.pack(rows, 100, group_rows=500, fan_in=4, carry=8)
+    # The number of a sequence holds the group that filled it, from bit 28 on.
+    groups = found.groupBy(F.expr("shiftright(sequence_id, 28)")).count().collect()
+    assert len(groups) >= 8 and max(r["count"] for r in groups) < 1000
+    assert check_sequences(found.collect(), 100) <= 4000 / 3 + 1
+
+
 def test_fifty_shared_words_are_found_wherever_they_begin(spark):
     choice = random.Random(9)
     some = lambda n, ends: " ".join(f"w{choice.randrange(10 ** 6)}" + "." * (choice.random() < ends) for _ in range(n))
@@ -338,6 +368,48 @@ def test_language_from_text_markup_and_host(spark):
     assert found[6].fit is None and len(found) == len(rows)
 
 
+def test_languages_are_those_of_the_labelled_texts(spark):
+    """Five invented languages, one in another script, against the formula written out row by row."""
+    choice = random.Random(3)
+    words = {"en": ["water", "thing", "other", "with"], "de": ["wasser", "nicht", "andere", "dem"],
+             "it": ["acqua", "cosa", "altro", "della"], "fr": ["eau", "chose", "autre", "avec"],
+             "ru": ["вода", "вещь", "другой", "это"]}
+    say = lambda lang, n=12: " ".join(choice.choice(words[lang]) for _ in range(n))
+    labelled = [(say(lang), lang.upper() if i % 2 else f" {lang}") for lang in words for i in range(12)]
+    labelled += [(say("en"), "zz"), (say("en"), "und"), (say("en"), None), (None, "en")]
+    model = language.train_text_model(spark.createDataFrame(labelled, "text string, lang string"))
+    assert model.languages == ("de", "en", "fr", "it", "ru")
+
+    hosts = ["a.site.org", "b.site.org", "c.net", None]
+    rows = [(i, say(lang, 1 + i % 3), choice.choice([lang, "en", "xx", None]), choice.choice(hosts))
+            for i, lang in enumerate(list(words) * 12)] + [(100, "12", "it", "c.net"), (101, None, None, "new.org")]
+    found = {r.id: r for r in language.identify(
+        spark.createDataFrame(rows, "id long, text string, declared string, host string"), model).collect()}
+    assert len(found) == len(rows)
+
+    fits = {i: model.log_chances(text or "") for i, text, _, _ in rows}
+    keys = lambda host: [(), *[tuple((host or "").split(".")[-n:]) for n in (1, 2)], (host or "",)]
+    for i, text, declared, host in rows:
+        share = None
+        for level, key in enumerate(keys(host)):
+            near = [np.exp(20 * fits[j]) / np.exp(20 * fits[j]).sum() for j, _, _, other in rows
+                    if fits[j] is not None and keys(other)[level] == key]
+            total = np.sum(near, axis=0) if near else np.zeros(5)
+            share = (total + 1) / (len(near) + 5) if share is None else (total + 20 * share) / (len(near) + 20)
+        said = [0.9 if lang == declared else 0.1 / 4 for lang in model.languages] if declared in words else [1] * 5
+        chances = share * said * (1 if fits[i] is None else np.exp(20 * fits[i]))
+        best = int(chances.argmax())
+        assert found[i].language == model.languages[best]
+        assert found[i].probability == pytest.approx(chances[best] / chances.sum(), rel=1e-6)
+    assert found[4].language == "ru" and found[100].language == "it"
+
+
+def test_no_labelled_language_leaves_all_unknown(spark):
+    model = language.train_text_model(spark.createDataFrame([("text", None)], "text string, lang string"))
+    rows = spark.createDataFrame([(1, "water", "en", None)], "id long, text string, declared string, host string")
+    assert [tuple(r) for r in language.identify(rows, model).collect()] == [(1, "und", 0.0, None)]
+
+
 def test_page_parts(spark):
     html = '<html class="a" LANG="de-AT"><script>var t="</p>";</script><nav>menu</nav><p>Ein <b>Text</b></p></html>'
     pages = spark.createDataFrame([(1, "https://a.example.org/x", html), (2, None, None)], "page_id long, url string, html string")

@@ -17,15 +17,18 @@ from strata.plans import (
     people_matching,
     people_merges,
     people_versions,
+    purchase_forecast,
     shop_days,
     shop_events,
     shop_marts,
+    shop_sales,
+    shopper_rights,
     shoppers,
 )
 from strata.session import build_session
 
 MODULES = (people, people_matching, people_merges, people_versions, shop_days, shop_events, shop_marts, members, shoppers,
-           deliveries)
+           deliveries, purchase_forecast, shop_sales, shopper_rights)
 
 
 def jobs() -> dict:

@@ -14,8 +14,9 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
 
     ``links`` has ``high`` > ``low``.  Both ways: every node's larger
     neighbours are tied to the smallest node around it.  One way: its smaller
-    neighbours and itself are.  Minima are combined before the shuffle, and
-    the join back can be split where one node has very many neighbours.
+    neighbours and itself are.  Minima are combined before the shuffle.  In
+    the join back, one task reads all links of a node, row by row, so a node
+    with very many neighbours costs time but no memory.
     """
     around = links.select(F.col("high").alias("node"), F.col("low").alias("near"))
     if both_ways:

@@ -1,4 +1,4 @@
-"""Joins that keep every column of both sides, and join-growth reports."""
+"""Joins that keep every column of both sides."""
 
 from __future__ import annotations
 
@@ -15,14 +15,3 @@ def suffixed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     l = left.select(*keys, *[F.col(c).alias(c + left_suffix) for c in lcols])
     r = right.select(*keys, *[F.col(c).alias(c + right_suffix) for c in rcols])
     return l.join(r, keys, how)
-
-
-def join_fanout(left: DataFrame, right: DataFrame, key: str,
-                left_name: str = "left_rows", right_name: str = "right_rows") -> DataFrame:
-    """Per key present on both sides: its row count on each side and the
-    number of pairs an inner join makes.  The pairs sum to the inner join's
-    size; both counts are aggregated map-side, so hot keys cost nothing."""
-    l = left.groupBy(key).agg(F.count(F.lit(1)).alias(left_name))
-    r = right.groupBy(key).agg(F.count(F.lit(1)).alias(right_name))
-    return (l.join(r, key, "inner")
-            .withColumn("pairs", F.col(left_name) * F.col(right_name)))

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +66,13 @@ def forecast(events: DataFrame, at: dt.datetime, horizon: int = HORIZON_DAYS) ->
     total, buyers = learned.agg(F.count(F.lit(1)), F.count_if("bought")).first()
     if buyers in (0, total):
         return users.select("user_id", F.lit((buyers + 1) / (total + 2)).alias("purchase_probability"), "bought")
-    vectors = VectorAssembler(inputCols=[c for c in learned.columns if c not in ("user_id", "bought")], outputCol="features")
+    measures = [c for c in learned.columns if c not in ("user_id", "bought")]
+    vectors = VectorAssembler(inputCols=measures, outputCol="features")
     model = LogisticRegression(regParam=1e-3, labelCol="label").fit(
         vectors.transform(learned.withColumn("label", F.col("bought").cast("double"))).select("features", "label"))
-    return model.transform(vectors.transform(users)).select(
-        "user_id", vector_to_array("probability")[1].alias("purchase_probability"), "bought")
+    # The model's formula as columns: the model itself holds on to the session, which can't always be sent to tasks.
+    log_odds = sum((F.col(c) * float(w) for c, w in zip(measures, model.coefficients)), F.lit(model.intercept))
+    return users.select("user_id", (1 / (1 + F.exp(-log_odds))).alias("purchase_probability"), "bought")
 
 
 def customer_purchase_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF,

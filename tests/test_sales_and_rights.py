@@ -5,6 +5,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from strata.plans import purchase_forecast, shop_sales, shopper_rights
 from strata.session import unique_name
@@ -78,6 +80,13 @@ def test_forecast_tells_buyers_and_ignores_what_comes_later(spark):
     assert not any(r.bought for r in before)
 
 
+def test_forecast_in_a_session_that_has_observed_rows(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    events = spark.createDataFrame(shopping(), "user_id long, event_time timestamp, kind string")
+    found = purchase_forecast.forecast(events, dt.datetime(2026, 11, 1, tzinfo=UTC)).collect()
+    assert len(found) == 200 and all(0 < r.purchase_probability < 1 for r in found)
+
+
 def test_forecast_without_earlier_buyers(spark):
     schema, cutoff = "user_id long, event_time timestamp, kind string", dt.datetime(2026, 11, 1, tzinfo=UTC)
     found = purchase_forecast.forecast(spark.createDataFrame(shopping(False), schema), cutoff).collect()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import trim_to_null, utc_date
 from strata.operators.groups import connected
 from strata.plans import people
-from strata.session import work_dir
+from strata.session import checkpoint_root, work_dir
 
 
 def one_edit_apart(names: DataFrame, block: list[str], name: str) -> DataFrame:
@@ -42,27 +42,29 @@ def match_persons(records: DataFrame) -> DataFrame:
     all records linked over any number of steps.  Records without an id link
     others and get no row.
     """
+    checkpoint_root(records.sparkSession)
     names = records.withColumns({"firstname": F.lower("firstname"), "lastname": F.lower("lastname")}).distinct()
+    # Ids are the nodes, and so is each record without one; ids sort before those.
+    names = names.withColumn("node", F.when(F.col("id").isNotNull(), F.struct(F.lit(0).alias("kind"), "id", F.lit("").alias("record"))).otherwise(
+        F.struct(F.lit(1).alias("kind"), "id", F.to_json(F.struct("ssn", "born", "firstname", "lastname")).alias("record")))).checkpoint()
 
-    # Records, names and numbers are the nodes; ids sort before all others.
-    def node(kind: int, born: Column | str = None, one: Column | str = None, other: Column | str = None, id: Column | str = None) -> Column:
-        text = lambda c: F.lit(None).cast("string") if c is None else F.col(c)
-        return F.struct(F.lit(kind).alias("kind"), (F.col(id) if id else F.lit(None).cast("long")).alias("id"),
-                        (F.col(born) if born else F.lit(None).cast("date")).alias("born"), text(one).alias("one"), text(other).alias("other"))
+    # Records that share a key link to its least node.  Most keys are one node's alone and link nothing.
+    def alike(rows: DataFrame, key: list[str]) -> DataFrame:
+        shared = rows.groupBy(*key).agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").drop("most")
+        return rows.join(shared, key).filter("node <> least").select("node", "least")
 
-    itself = F.when(F.col("id").isNotNull(), node(0, id="id")).otherwise(
-        F.struct(F.lit(1).alias("kind"), F.lit(None).cast("long").alias("id"), F.col("born").alias("born"),
-                 F.to_json(F.struct("firstname", "lastname")).alias("one"), F.col("ssn").alias("other")))
-    by_number = names.filter("ssn is not null and born is not null").select(itself.alias("a"), node(2, "born", "ssn").alias("b"))
+    numbered = names.filter("ssn is not null and born is not null")
     named = names.filter("born is not null and firstname is not null and lastname is not null")
-    by_name = named.select(itself.alias("a"), node(3, "born", "firstname", "lastname").alias("b"))
     near = one_edit_apart(named.select("born", "firstname", "lastname").distinct(), ["born", "firstname"], "lastname")
-    by_near_name = near.select(node(3, "born", "firstname", "one").alias("a"), node(3, "born", "firstname", "other").alias("b"))
-    alone = names.filter("id is not null").select(itself.alias("a"), itself.alias("b"))
-    found = (connected(by_number.union(by_name).union(by_near_name).union(alone)).filter("node.id is not null")
-             .select(F.col("node.id").alias("id"), F.col("first.id").alias("person_id")).checkpoint())
-    sizes = found.groupBy("person_id").agg(F.count("*").alias("ids")).checkpoint()
-    return found.join(sizes, "person_id").select("id", "person_id", "ids")
+    bearers = named.groupBy("born", "firstname", "lastname").agg(F.min("node").alias("node"))
+    bearer = lambda name, node: bearers.withColumnsRenamed({"lastname": name, "node": node})
+    by_near_name = near.join(bearer("one", "a"), ["born", "firstname", "one"]).join(bearer("other", "b"), ["born", "firstname", "other"])
+    links = alike(numbered, ["born", "ssn"]).union(alike(named, ["born", "firstname", "lastname"])).union(by_near_name.select("a", "b")).toDF("a", "b").checkpoint()
+
+    linked = connected(links).filter("node.id is not null").select(F.col("node.id").alias("id"), F.col("first.id").alias("person_id")).checkpoint()
+    linked = linked.join(linked.groupBy("person_id").agg(F.count("*").alias("ids")), "person_id")
+    return (names.select("id").filter("id is not null").distinct().join(linked, "id", "left")
+            .select("id", F.coalesce("person_id", "id").alias("person_id"), F.coalesce("ids", F.lit(1)).alias("ids")))
 
 
 def people_match_persons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from strata.operators.groups import connected
+from strata.plans import people_matching
 from strata.plans.people_matching import match_persons, one_edit_apart
 
 DAY, OTHER_DAY = dt.date(1980, 5, 1), dt.date(1980, 5, 2)
@@ -33,6 +34,14 @@ def test_matches_and_near_misses(spark):
                      18: (18, 1), 20: (20, 2), 21: (20, 2), 30: (30, 1), 31: (31, 1)}
 
 
+def test_only_records_that_match_others_are_linked(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(people_matching, "connected", lambda links: sizes.append(links.count()) or connected(links))
+    rows = [(i, f"900-{i}", DAY, f"name {i}", "Lee") for i in range(50)] + [(60, "900-7", DAY, "Di", "Ray"), (None, None, DAY, "Di", "Ray")]
+    found = persons(spark, rows)
+    assert sizes == [2] and found == {**{i: (i, 1) for i in range(50)}, 7: (7, 2), 60: (7, 2)}
+
+
 def test_one_edit_apart_equals_all_pairs(spark):
     choice = random.Random(7)
     names = sorted({"".join(choice.choices("abé", k=choice.randint(1, 5))) for _ in range(120)})

@@ -1,9 +1,11 @@
 """A versioned table whose versions share the parts that did not change.
 
 Rows lie in a fixed number of buckets by a hash of their key, one folder per
-bucket and rewrite.  A version is a list of such folders.  A merge rewrites the
-buckets that hold keys it inserts or changes, and its version takes all other
-folders over from the version before::
+bucket and write.  A version is a list of such folders.  A merge adds a patch, a small
+folder with all rows of its keys, to each bucket in which it inserts or changes any;
+there the rows of the latest patch that has a key count.  A bucket that has ``PATCHES``
+of them is rewritten whole instead.  All other folders are taken over from the version
+before::
 
     <root>/_versions/               one small Parquet file per version
     <root>/data/<attempt>/_bucket=7/
@@ -25,14 +27,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.operators import changes
+from strata.operators.layout import cached
 from strata.sources.tables import read_stored
 
 _VERSIONS = ("version long, committed_at timestamp, operation string, key string, buckets int, "
-             "row_schema string, parts map<int,string>")
+             "row_schema string, parts map<int,string>, patches map<int,array<string>>")
 _BUCKET = "_bucket"
+_PATCH = "_patch"  # the version that wrote a patch's rows
+PATCHES = 8
 BUCKET_ROWS = 250_000  # so that a bucket is quickly rewritten for one change
 
 
@@ -42,7 +47,7 @@ class MergeCounts:
     inserted: int
     updated: int
     unchanged: int
-    rewritten: int  # buckets
+    rewritten: int  # buckets that were patched or rewritten
 
 
 class BucketTable:
@@ -66,9 +71,9 @@ class BucketTable:
         return self._state() is not None
 
     def _record(self, version: int, operation: str, key: str, buckets: int, row_schema: str,
-                parts: dict[int, str], committed_at: dt.datetime | None) -> int:
+                parts: dict[int, str], committed_at: dt.datetime | None, patches: dict[int, list[str]] | None = None) -> int:
         when = committed_at or dt.datetime.now(dt.timezone.utc)
-        row = self.spark.createDataFrame([(version, when, operation, key, buckets, row_schema, parts)], _VERSIONS)
+        row = self.spark.createDataFrame([(version, when, operation, key, buckets, row_schema, parts, patches or {})], _VERSIONS)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
         return version
 
@@ -89,10 +94,24 @@ class BucketTable:
         parts = self._write(rows, _bucket_of(key, buckets))
         return self._record(last.version + 1 if last else 0, "load", key, buckets, rows.schema.json(), parts, committed_at)
 
-    def _read(self, state, parts: list[int] | None = None) -> DataFrame:
+    def _read(self, state, parts: list[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, or of some buckets; with ``keys``, only rows that have one of them."""
         schema = StructType.fromJson(json.loads(state.row_schema))
-        paths = [path for b, path in sorted(state.parts.items()) if parts is None or b in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        chosen = lambda folders: [path for b, path in sorted((folders or {}).items()) if parts is None or b in parts]
+        patches = [path for of_bucket in chosen(state.patches) for path in of_bucket]
+        paths = chosen(state.parts) + patches
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+
+        def stored(some: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(StructType([*schema.fields, StructField(_PATCH, LongType())])).parquet(*some)
+            return rows if keys is None else rows.join(keys, state.key, "left_semi")
+
+        if not patches:
+            return stored(paths).select(*schema.names)
+        newest = stored(patches).filter(F.col(state.key).isNotNull()).groupBy(state.key).agg(F.max(_PATCH).alias("_newest"))
+        return (stored(paths).join(newest, state.key, "left").filter(F.col("_newest").isNull() | (F.col(_PATCH) == F.col("_newest")))
+                .select(*schema.names))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of a version, as they were when it was written."""
@@ -111,9 +130,11 @@ class BucketTable:
         """version, committed_at and operation of every version."""
         return self._versions().select("version", "committed_at", "operation")
 
-    def parts(self, version: int) -> dict[int, str]:
-        """The folder of each bucket of a version."""
-        return dict(self._state(version).parts)
+    def parts(self, version: int) -> dict[int, list[str]]:
+        """The folders of each bucket of a version, patches last."""
+        state = self._state(version)
+        patches = state.patches or {}
+        return {b: [*filter(None, [state.parts.get(b)]), *patches.get(b, [])] for b in {*state.parts, *patches}}
 
     def merge(self, source: DataFrame, committed_at: dt.datetime | None = None,
               measures: dict[str, Column] | None = None) -> tuple[MergeCounts, dict[str, int]]:
@@ -126,30 +147,39 @@ class BucketTable:
         expressions over a row; returned with the counts is by how much the
         merge moved each one's total over distinct keys.
         """
-        measures = measures or {}
+        with cached(source) as source:
+            return self._merge(source, committed_at, measures or {})
+
+    def _merge(self, source: DataFrame, committed_at: dt.datetime | None, measures: dict[str, Column]) -> tuple[MergeCounts, dict[str, int]]:
         state = self._state()
         key, bucket = state.key, _bucket_of(state.key, state.buckets)
         asked = [r[0] for r in source.select(bucket).distinct().collect()]
-        held = self._read(state, asked)
-        others = [c for c in held.columns if c != key]
-        # Copies of a key are combined before the join, so it moves a row per key.
-        before = held.filter(F.col(key).isNotNull()).groupBy(key).agg(
-            *[f(F.struct(*others)).alias(n) for f, n in ((F.min, "_low"), (F.max, "_high"))],
-            *[F.max(m).alias(f"_{n}") for n, m in measures.items()])
-        after = source.select(key, F.struct(*others).alias("_new"), *[m.alias(f"_new_{n}") for n, m in measures.items()])
-        same = F.col("_new").eqNullSafe(F.col("_low")) & F.col("_new").eqNullSafe(F.col("_high"))
-        known, is_key = F.col("_low").isNotNull(), F.col(key).isNotNull()
-        effects = (after.join(before, key, "left").groupBy(bucket.alias(_BUCKET)).agg(
-            F.count_if(is_key & ~known).alias("inserted"), F.count_if(known & ~same).alias("updated"),
-            F.count_if(known & same).alias("unchanged"), F.count_if(~is_key).alias("keyless"),
-            *[F.sum(F.when(is_key, F.coalesce(f"_new_{n}", F.lit(0)) - F.coalesce(f"_{n}", F.lit(0)))).alias(f"_{n}") for n in measures])
-            .collect())
-        touched = [r[_BUCKET] for r in effects if r.inserted or r.updated or r.keyless]
-        parts = dict(state.parts)
-        if touched:
-            fresh = source.filter(bucket.isin(touched))
-            parts |= self._write(changes.upsert(self._read(state, touched), fresh, key, check_source=False), bucket)
-        self._record(state.version + 1, "merge", key, state.buckets, state.row_schema, parts, committed_at)
+        with cached(self._read(state, asked, source.select(key))) as held:
+            others = [c for c in held.columns if c != key]
+            # Copies of a key are combined before the join, so it moves a row per key.
+            before = held.filter(F.col(key).isNotNull()).groupBy(key).agg(
+                *[f(F.struct(*others)).alias(n) for f, n in ((F.min, "_low"), (F.max, "_high"))],
+                *[F.max(m).alias(f"_{n}") for n, m in measures.items()])
+            after = source.select(key, F.struct(*others).alias("_new"), *[m.alias(f"_new_{n}") for n, m in measures.items()])
+            same = F.col("_new").eqNullSafe(F.col("_low")) & F.col("_new").eqNullSafe(F.col("_high"))
+            known, is_key = F.col("_low").isNotNull(), F.col(key).isNotNull()
+            effects = (after.join(before, key, "left").groupBy(bucket.alias(_BUCKET)).agg(
+                F.count_if(is_key & ~known).alias("inserted"), F.count_if(known & ~same).alias("updated"),
+                F.count_if(known & same).alias("unchanged"), F.count_if(~is_key).alias("keyless"),
+                *[F.sum(F.when(is_key, F.coalesce(f"_new_{n}", F.lit(0)) - F.coalesce(f"_{n}", F.lit(0)))).alias(f"_{n}") for n in measures])
+                .collect())
+            touched = [r[_BUCKET] for r in effects if r.inserted or r.updated or r.keyless]
+            parts, patches = dict(state.parts), dict(state.patches or {})
+            full = [b for b in touched if len(patches.get(b, [])) >= PATCHES]
+            light = [b for b in touched if b not in full]
+            if light:
+                merged = changes.upsert(held.filter(bucket.isin(light)), source.filter(bucket.isin(light)), key, check_source=False)
+                for b, path in self._write(merged.withColumn(_PATCH, F.lit(state.version + 1).cast("long")), bucket).items():
+                    patches[b] = [*patches.get(b, []), path]
+        if full:
+            parts |= self._write(changes.upsert(self._read(state, full), source.filter(bucket.isin(full)), key, check_source=False), bucket)
+            patches = {b: paths for b, paths in patches.items() if b not in full}
+        self._record(state.version + 1, "merge", key, state.buckets, state.row_schema, parts, committed_at, patches)
         counts = MergeCounts(*[sum(r[c] for r in effects) for c in ("inserted", "updated", "unchanged")], len(touched))
         return counts, {n: sum(r[f"_{n}"] or 0 for r in effects) for n in measures}
 
@@ -160,10 +190,10 @@ class BucketTable:
         state = self._state()
         bucket = _bucket_of(state.key, state.buckets)
         touched = [r[0] for r in keys.select(bucket).distinct().collect()]
-        parts = {b: path for b, path in state.parts.items() if b not in touched}
+        parts, patches = ({b: path for b, path in (folders or {}).items() if b not in touched} for folders in (state.parts, state.patches))
         if touched:
             parts |= self._write(change(self._read(state, touched)), bucket)
-        self._record(state.version + 1, operation, state.key, state.buckets, state.row_schema, parts, None)
+        self._record(state.version + 1, operation, state.key, state.buckets, state.row_schema, parts, None, patches)
         return len(touched)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.buckets import BucketTable, MergeCounts
+from strata.operators.buckets import PATCHES, BucketTable, MergeCounts
 from strata.plans import people, people_merges
 
 from .conftest import data_root
@@ -44,6 +44,21 @@ def test_merging_again_changes_nothing(spark, table):
     assert [r.operation for r in table.history().orderBy("version").collect()] == ["load", "merge", "merge"]
 
 
+def test_merges_write_only_their_own_keys_and_rewrite_a_bucket_now_and_then(spark, scratch):
+    table, schema = BucketTable(spark, f"{scratch}/patched"), "id long, name string, pay int"
+    table.load(spark.createDataFrame(ROWS, schema), "id", buckets=1)
+    expected = [sorted(ROWS, key=repr)]
+    for turn in range(1, PATCHES + 3):
+        table.merge(spark.createDataFrame([(5, f"turn {turn}", turn), (turn + 10, "once", 0), (None, "nobody", turn)], schema))
+        kept = [r for r in expected[-1] if r[0] not in (5, turn + 10)]
+        expected.append(sorted([*kept, *[(5, f"turn {turn}", turn)] * 2, (turn + 10, "once", 0), (None, "nobody", turn)], key=repr))
+    folders = [table.parts(v)[0] for v in range(PATCHES + 3)]
+    assert [len(f) for f in folders] == [*range(1, PATCHES + 2), 1, 2]
+    assert spark.read.parquet(folders[1][-1]).count() == 4  # both copies of 5, one other, one without an id
+    for version in (0, 1, PATCHES, PATCHES + 1, PATCHES + 2):
+        assert rows_of(table.read_version(version)) == expected[version]
+
+
 def test_rows_without_a_key_are_appended(spark, table):
     source = spark.createDataFrame([(None, "nobody", 1)], "id long, name string, pay int")
     assert table.merge(source)[0] == MergeCounts(0, 0, 0, 1)

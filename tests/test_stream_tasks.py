@@ -4,6 +4,8 @@ counts.  All events are made up for the tests."""
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+
 from strata.operators.layout import session_conf
 from strata.streaming import event_files
 
@@ -51,3 +53,10 @@ def test_daily_counts_are_kept_by_few_tasks(spark, scratch):
     kept = [name for name in os.listdir(f"{scratch}/progress/state/0") if name.isdigit()]
     assert len(kept) == event_files.COUNT_TASKS
     assert sorted(table.latest().collect()) == sorted(event_files.daily_counts(events).collect())
+
+
+def test_loaded_times_have_statistics(spark, scratch):
+    events = deliver(spark, f"{scratch}/landing")
+    event_files.ingest(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/progress", events.schema)
+    file = next(name for name in os.listdir(f"{scratch}/bronze") if name.endswith(".parquet"))
+    assert pq.read_metadata(f"{scratch}/bronze/{file}").row_group(0).column(0).statistics.has_min_max

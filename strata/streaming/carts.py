@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.columns import normalized_event_type
 from strata.operators.buckets import BucketTable
+from strata.operators.layout import cached
 from strata.streaming.event_files import run_batches
 
 STATE = "user_id long, product_id long, added struct<at: timestamp, price: double>, closed_at timestamp"
@@ -50,8 +51,8 @@ def run_open_carts(spark: SparkSession, landing: str, store: str, checkpoint: st
         table.load(spark.createDataFrame([], STATE), "user_id", buckets)
 
     def take_in(batch: DataFrame, epoch: int) -> None:
-        changes = cart_changes(batch)
-        table.rewrite(changes.select("user_id"), lambda held: _combined(held.unionByName(changes)), f"stream batch {epoch}")
+        with cached(cart_changes(batch)) as changes:
+            table.rewrite(changes.select("user_id"), lambda held: _combined(held.unionByName(changes)), f"stream batch {epoch}")
 
     run_batches(spark, landing, checkpoint, schema, take_in, max_files_per_trigger)
     return table

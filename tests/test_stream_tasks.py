@@ -1,13 +1,14 @@
-"""Streams of many small files: how many tasks list them and keep the
-counts.  All events are made up for the tests."""
+"""Streams of many small files: how many tasks list them and keep the counts,
+and how often a batch is read.  All events are made up for the tests."""
 
 import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from strata.operators.layout import session_conf
-from strata.streaming import event_files
+from strata.streaming import carts, event_files
 
 SCHEMA = "event_time timestamp, event_type string, product_id long, price double, user_id long, source_file string"
 FILES = 40
@@ -60,3 +61,18 @@ def test_loaded_times_have_statistics(spark, scratch):
     event_files.ingest(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/progress", events.schema)
     file = next(name for name in os.listdir(f"{scratch}/bronze") if name.endswith(".parquet"))
     assert pq.read_metadata(f"{scratch}/bronze/{file}").row_group(0).column(0).statistics.has_min_max
+
+
+def test_open_carts_read_a_batch_once(spark, scratch, monkeypatch):
+    events = deliver(spark, f"{scratch}/landing")
+    read, changes = spark.sparkContext.accumulator(0), carts.cart_changes
+
+    @F.udf("boolean")
+    def seen(_):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(carts, "cart_changes", lambda batch: changes(batch.filter(seen("user_id"))))
+    table = carts.run_open_carts(spark, f"{scratch}/landing", f"{scratch}/carts", f"{scratch}/progress", events.schema)
+    assert read.value == FILES
+    assert carts.open_carts(table.latest()).count() == FILES

@@ -35,6 +35,7 @@ _LETTER, _DIGIT, _SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\x
 _PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{_LETTER}{_DIGIT}]+")
 END = 2
 SHARD_TOKENS = 1 << 23  # a shard ends with the document that reaches this
+_AT_ONCE = 500  # parts given to the tokenizer as one text
 _STEP = 512  # bits between two stored counts of ones
 _SHARD = "part int, shard int, tokens long, width int, planes binary, ones array<int>, doc_ids array<long>, ends array<long>"
 
@@ -155,7 +156,7 @@ def text_parts(text: str) -> Iterator[list[str]]:
 def load_parts(path: str) -> WordIds:
     """The ids of ``text_parts`` by a lower-casing tokenizer that drops white
     space and marks the last token of each part; one copy per Python worker.
-    All new plain parts go to it as one text, whose marks tell them apart."""
+    New plain parts go to it many at once as one text, whose marks tell them apart."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -163,13 +164,14 @@ def load_parts(path: str) -> WordIds:
     last = np.zeros(tokenizer.get_vocab_size(), bool)
     last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def ids_of(text):
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+    def ids_of(texts):
+        # The fast call leaves out where each token stands in its text.
+        return [np.array(found.ids, np.int64) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def find(parts):
         plain = np.fromiter(map(_is_plain, parts), bool, len(parts))
-        ids = ids_of(" ".join(itertools.compress(parts, plain)))
-        odd = [ids_of(part) for part in itertools.compress(parts, ~plain)]
+        ids = np.concatenate([np.zeros(0, np.int64), *ids_of([" ".join(some) for some in itertools.batched(itertools.compress(parts, plain), _AT_ONCE)])])
+        odd = ids_of(list(itertools.compress(parts, ~plain)))
         lengths = np.zeros(len(parts), np.int64)
         lengths[plain] = np.diff(np.flatnonzero(last[ids]), prepend=-1)
         lengths[~plain] = [len(found) for found in odd]
